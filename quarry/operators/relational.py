@@ -26,9 +26,14 @@ def enrich(df: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
 
 
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a global (ungrouped) aggregate. Such a frame has exactly one row, so
-    broadcasting it is bounded whatever the data size."""
-    return df.crossJoin(F.broadcast(one_row))
+    """Attach the columns of a one-row frame (a global aggregate) to every row.
+
+    The row is read through a scalar subquery: Spark computes it once, reuses it for every column, and
+    inlines the values in the projection, so there is no join at all.
+    """
+    cols = one_row.columns
+    sub = one_row.select(F.struct(*cols).alias("_one")).scalar()
+    return df.withColumns({c: sub[c] for c in cols})
 
 
 def filter_keys(df: DataFrame, keys: DataFrame, on, keep: bool = True) -> DataFrame:
