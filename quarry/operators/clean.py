@@ -173,10 +173,9 @@ def downcast_plan(df: DataFrame) -> DataFrame:
 
     One aggregate of min and max per column; the decision is a projection of that one row, unpivoted.
     """
-    spark = df.sparkSession
     numeric = [(c, t) for c, t in df.dtypes if t in ("tinyint", "smallint", "int", "bigint", "float", "double")]
-    row = df.agg(*[F.min(c).alias(f"mn_{i}") for i, _ in enumerate(numeric)],
-                 *[F.max(c).alias(f"mx_{i}") for i, _ in enumerate(numeric)])
+    row = df.agg(*[F.min(c).alias(f"mn_{i}") for i, (c, _) in enumerate(numeric)],
+                 *[F.max(c).alias(f"mx_{i}") for i, (c, _) in enumerate(numeric)])
     parts = []
     for i, (c, t) in enumerate(numeric):
         mn, mx = F.col(f"mn_{i}"), F.col(f"mx_{i}")
@@ -190,7 +189,6 @@ def downcast_plan(df: DataFrame) -> DataFrame:
                                & (mx.cast("decimal(20,0)") < F.lit(hi).cast("decimal(20,0)")), F.lit(name))
             new = new.otherwise(F.lit(t))
         parts.append(F.struct(F.lit(c).alias("column"), F.lit(t).alias("old_type"), new.alias("new_type")))
-    del spark
     return row.select(F.inline(F.array(*parts)))
 
 
