@@ -217,9 +217,12 @@ def hierarchy_rollup(own: DataFrame, edges: DataFrame, node: str = "node", paren
         frontier = nxt
     else:
         raise ValueError("hierarchy deeper than max_depth or cyclic")
-    depth = depth.persist()
+    from ..session import checkpoint_dir
+    checkpoint_dir(own.sparkSession)
+    # Reliable checkpoints keep the plan (and the lineage after a lost executor) from growing level by level.
+    depth = depth.checkpoint()
     max_level = depth.agg(F.max("depth")).first()[0] or 0
-    nodes_by = own.select(F.col(node).alias("n"), *by, F.col(value).alias("v"))
+    nodes_by = own.select(F.col(node).alias("n"), *by, F.col(value).alias("v")).checkpoint()
     computed = None
     for level in range(max_level, -1, -1):
         level_nodes = depth.filter(F.col("depth") == level).select("n")
@@ -233,5 +236,5 @@ def hierarchy_rollup(own: DataFrame, edges: DataFrame, node: str = "node", paren
             result_l = (own_l.join(kids, ["n", *by], "full")
                         .select("n", *by, F.coalesce(F.col("v"), F.col("kid_sum")).alias("v"))
                         .filter(F.col("v").isNotNull()))
-        computed = result_l if computed is None else computed.unionByName(result_l)
+        computed = (result_l if computed is None else computed.unionByName(result_l)).checkpoint()
     return computed.select(F.col("n").alias(node), *by, F.col("v").alias(value))
