@@ -18,6 +18,13 @@ def step_window(keys, order):
     return Window.partitionBy(*keys).orderBy(*order)
 
 
+def reversed_running(keys, order):
+    """The frame "this row and every later row" written as a running frame over descending order, which
+    Spark evaluates in one pass (an unbounded-following frame is recomputed for every row)."""
+    desc = [(F.col(c) if isinstance(c, str) else c).desc() for c in order]
+    return Window.partitionBy(*keys).orderBy(*desc).rowsBetween(Window.unboundedPreceding, 0)
+
+
 def lag_columns(keys, order, col: str, lags, name: str = "{col}_lag_{n}") -> dict[str, Column]:
     w = step_window(keys, order)
     return {name.format(col=col, n=n): F.lag(col, n).over(w) for n in lags}
@@ -50,7 +57,8 @@ def fill_directional(df: DataFrame, keys, order, col: str, direction: str = "for
     if direction == "forward":
         expr = F.last(col, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     elif direction == "backward":
-        expr = F.first(col, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+        # A running frame over descending order: Spark recomputes an unbounded-following frame per row.
+        expr = F.last(col, ignorenulls=True).over(reversed_running(keys, order))
     else:
         raise ValueError(f"unknown fill direction {direction!r}")
     return df.withColumn(name, expr)
@@ -64,7 +72,7 @@ def interpolate_linear(df: DataFrame, keys, time: str, col: str, name: str | Non
     t = F.unix_micros(F.col(time).cast("timestamp")).cast("double")
     known = F.when(F.col(col).isNotNull(), F.struct(t.alias("t"), F.col(col).alias("v")))
     prev = F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    nxt = F.first(known, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    nxt = F.last(known, ignorenulls=True).over(reversed_running(keys, [time]))
     tmp = df.withColumn("_prev", prev).withColumn("_next", nxt).withColumn("_t", t)
     interp = F.when(F.col(col).isNotNull(), F.col(col)).when(
         F.col("_next.t") == F.col("_prev.t"), F.col("_prev.v")).otherwise(

@@ -209,7 +209,8 @@ def motor_anchor_dataset(spark: SparkSession, data_dir: str, valid_anchor: int =
     win = mt.anchor_window_features(df, "pm", anchors)
     off = mt.offset_window_features(df, "pm", anchors, offsets=(3, 6, 9, 12), windows=(3, 12))
     rec = mt.recent_and_targets(df, "pm", anchors)
-    w = Window.partitionBy("session_id").orderBy("rank").rowsBetween(0, Window.unboundedFollowing)
+    # Ranks at or above the anchor (its history), as a single-pass running frame over descending rank.
+    w = Window.partitionBy("session_id").orderBy(F.col("rank").desc()).rowsBetween(Window.unboundedPreceding, 0)
     stats = df.select("session_id", F.col("rank").alias("anchor"), F.avg("pm").over(w).alias("series_mean"),
                       F.stddev_samp("pm").over(w).alias("series_std"), F.min("pm").over(w).alias("series_min"),
                       F.max("pm").over(w).alias("series_max")).filter(F.col("anchor").isin(*anchors))
