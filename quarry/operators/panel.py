@@ -25,6 +25,39 @@ def reversed_running(keys, order):
     return Window.partitionBy(*keys).orderBy(*desc).rowsBetween(Window.unboundedPreceding, 0)
 
 
+def series_positions(df: DataFrame, keys, order, name: str = "_ord") -> DataFrame:
+    """The 0-based position of every row within its entity in ``order``, without a per-entity window.
+
+    Rows are range-sorted by (keys, order), so a long entity spreads over several partitions; each partition
+    numbers its rows, and per entity the running total of its row counts in the earlier partitions (one
+    small row per partition and entity) gives the offset."""
+    keys, order = list(keys), list(order)
+    ordered = df.orderBy(*keys, *order).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
+        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    sizes = ordered.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    out = ordered.join(offsets.select("_pid", *keys, "_off", "_first"), ["_pid", *keys])
+    return out.withColumn(name, F.col("_off") + F.col("_pos") - F.col("_first")).drop(
+        "_mid", "_pid", "_pos", "_off", "_first")
+
+
+def chunked_series(df: DataFrame, keys, order, look_back: int, chunk_rows: int) -> DataFrame:
+    """Cut each entity's series into chunks of ``chunk_rows`` rows and copy the last ``look_back`` rows of
+    every chunk into the next one, so windows reaching at most ``look_back`` rows back can run per
+    (entity, ``_chunk``) and still see their whole frame. ``_core`` marks the rows each chunk answers for;
+    one hot entity becomes many bounded tasks instead of one."""
+    if look_back >= chunk_rows:
+        raise ValueError("chunk_rows must exceed the look-back")
+    pos = series_positions(df, keys, order)
+    home = F.floor(F.col("_ord") / chunk_rows)
+    spill = F.col("_ord") % chunk_rows >= chunk_rows - look_back
+    x = pos.withColumn("_home", home).withColumn(
+        "_chunk", F.explode(F.when(spill, F.array(home, home + 1)).otherwise(F.array(home))))
+    return x.withColumn("_core", F.col("_chunk") == F.col("_home")).drop("_home", "_ord")
+
+
 def lag_columns(keys, order, col: str, lags, name: str = "{col}_lag_{n}") -> dict[str, Column]:
     w = step_window(keys, order)
     return {name.format(col=col, n=n): F.lag(col, n).over(w) for n in lags}

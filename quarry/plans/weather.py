@@ -137,15 +137,23 @@ FROM t
 """
 
 
-def station_lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lags 1, 2, 24 and shifted rolling statistics over 3 and 24 rows of temperature, per station."""
+def station_lag_rolling_features(spark: SparkSession, data_dir: str, chunk_rows: int | None = 1_000_000) -> DataFrame:
+    """Lags 1, 2, 24 and shifted rolling statistics over 3 and 24 rows of temperature, per station.
+
+    Every station's series is cut into chunks of ``chunk_rows`` rows (None: one piece), each carrying the 25
+    rows before it, so a station with a large share of all rows runs as many bounded tasks."""
     df = clean_weather(spark, data_dir).select("station", "time", "temperature")
     keys, order = ["station"], ["time"]
+    if chunk_rows:
+        df = pn.chunked_series(df, keys, order, look_back=25, chunk_rows=chunk_rows)
+        keys = ["station", "_chunk"]
     cols = {}
     cols.update(pn.lag_columns(keys, order, "temperature", [1, 2, 24], name="lag_{n}"))
     cols.update(pn.rolling_columns(keys, order, "temperature", 3, ("mean", "min", "max", "median", "std", "skew")))
     cols.update(pn.rolling_columns(keys, order, "temperature", 24, pn.ROLL_STATS))
-    return df.select("station", "time", "temperature", *[e.alias(n) for n, e in cols.items()])
+    out = df.select("station", "time", "temperature", *[e.alias(n) for n, e in cols.items()],
+                    *(["_core"] if chunk_rows else []))
+    return out.filter(F.col("_core")).drop("_core") if chunk_rows else out
 
 
 def _roll_sql(w: int, stats) -> str:

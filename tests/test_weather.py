@@ -3,7 +3,7 @@
 import pytest
 
 from quarry.plans import weather as wx
-from tests.conftest import compare_with_sql
+from tests.conftest import assert_rows_match, compare_with_sql, data_dir
 
 CASES = [
     (wx.weather_ingest_clean, wx.WEATHER_INGEST_CLEAN_SQL),
@@ -23,3 +23,20 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_matches_sql(spark, job, sql, scale):
     compare_with_sql(spark, job, sql, scale, rel=1e-5)
+
+
+def test_chunked_lag_rolling_equals_whole_series(spark):
+    whole = wx.station_lag_rolling_features(spark, data_dir("sf0.01"), chunk_rows=None)
+    chunked = wx.station_lag_rolling_features(spark, data_dir("sf0.01"), chunk_rows=500)
+    assert chunked.count() == whole.count()
+    assert_rows_match([tuple(r) for r in chunked.collect()], [tuple(r) for r in whole.collect()], rel=1e-9)
+
+
+def test_series_positions_are_dense_per_entity(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import panel as pn
+    df = spark.range(1000).select((F.col("id") % 3).alias("k"), F.col("id").alias("t")).repartition(7)
+    pos = pn.series_positions(df, ["k"], ["t"]).collect()
+    for r in pos:
+        assert r["_ord"] == r["t"] // 3
