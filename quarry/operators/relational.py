@@ -79,12 +79,13 @@ def expand_copies(df: DataFrame, count_col: str = "_copies", index_col: str | No
     return out.drop(count_col)
 
 
-def dense_index(df: DataFrame, order_cols, name: str = "code", start: int = 0) -> DataFrame:
+def dense_index(df: DataFrame, order_cols, name: str = "code", start: int = 0, dtype: str = "int") -> DataFrame:
     """Consecutive integers in the sort order of ``order_cols`` (which must be unique), without a
     single-partition window.
 
     The rows are range-partitioned and sorted; each partition numbers its rows, and the running total of the
-    partition sizes (one small row per partition) gives the offset of each partition.
+    partition sizes (one small row per partition) gives the offset of each partition. ``dtype`` is "int" for
+    codes of bounded vocabularies and "long" for row ordinals of tables that may exceed 2^31 rows.
     """
     order_cols = list(order_cols)
     ordered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
@@ -96,7 +97,7 @@ def dense_index(df: DataFrame, order_cols, name: str = "code", start: int = 0) -
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                            F.lit(0)))
     out = ordered.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-    return out.withColumn(name, (F.col("_off") + F.col("_pos") + start).cast("int")).drop(
+    return out.withColumn(name, (F.col("_off") + F.col("_pos") + start).cast(dtype)).drop(
         "_mid", "_pid", "_pos", "_off")
 
 

@@ -31,7 +31,7 @@ def frame_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embedding vectors read as one frame sequence in ``vec_id`` order: ``t, vec_id, pixels``."""
     emb = read_table(spark, data_dir, "embeddings").select(
         "vec_id", F.col("embedding").cast("array<double>").alias("pixels"))
-    return dense_index(emb, ["vec_id"], name="t").withColumn("t", F.col("t").cast("long"))
+    return dense_index(emb, ["vec_id"], name="t", dtype="long")
 
 
 def sample_windows(frames: DataFrame, n_in: int = 20, n_out: int = 20, stride: int = 20) -> DataFrame:

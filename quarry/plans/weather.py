@@ -314,7 +314,7 @@ FROM clean CROSS JOIN s
 def time_series_folds(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Expanding-window folds by row count over clean rows with a temperature, ordered by time then station."""
     rows = clean_weather(spark, data_dir).filter(F.col("temperature").isNotNull()).select("time", "station")
-    indexed = dense_index(rows, ["time", "station"], name="pos")
+    indexed = dense_index(rows, ["time", "station"], name="pos", dtype="long")
     from ..operators.splits import expanding_folds
     return expanding_folds(indexed, "pos", "time", k)
 
