@@ -15,7 +15,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from quarry.session import build_session  # noqa: E402
+from quarry.session import build_session
 
 TABLES = ["products", "sessions", "ad_clicks", "weather", "motor", "daily_demand", "taxi_gps", "taxi_orders",
           "meter_readings", "meter_links", "logic_nodes", "holidays", "embeddings", "lineitem"]
