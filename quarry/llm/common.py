@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,23 @@ def text_runs(batches: Iterator[pa.RecordBatch], column: int, run_bytes: int = R
         yield piece, piece.column(column).to_pylist()
 
 
+def smallest_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace links by fewer ones that join the same nodes: each node to the smallest one it can reach."""
+    nodes, inverse = np.unique(np.concatenate([left, right]), return_inverse=True)
+    a, b = inverse[:len(left)], inverse[len(left):]
+    label = np.arange(len(nodes))
+    while True:
+        before = label.copy()
+        low = np.minimum(label[a], label[b])
+        np.minimum.at(label, a, low)
+        np.minimum.at(label, b, low)
+        label = label[label]
+        if np.array_equal(before, label):
+            break
+    moved = np.flatnonzero(label != np.arange(len(nodes)))
+    return nodes[moved], nodes[label[moved]]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest id reachable from every node of ``edges`` (columns ``u`` and ``v``, long, both directions
     meant). Returns ``node`` and ``component``; nodes without an edge to another node are absent.

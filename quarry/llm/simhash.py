@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import connected_components, read_columns, stored, text_runs
+from .common import connected_components, read_columns, smallest_links, stored, text_runs
 
 HASH_SEED = 42
 # A bucket with more index rows than this is dealt over several tasks.
@@ -110,23 +110,6 @@ def _ring_matches(x: np.ndarray, y: np.ndarray, at: np.ndarray, max_bits: int) -
     return ok
 
 
-def _smallest_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace links by fewer ones that join the same nodes: each node to the smallest one it can reach."""
-    nodes, inverse = np.unique(np.concatenate([left, right]), return_inverse=True)
-    a, b = inverse[:len(left)], inverse[len(left):]
-    label = np.arange(len(nodes))
-    while True:
-        before = label.copy()
-        low = np.minimum(label[a], label[b])
-        np.minimum.at(label, a, low)
-        np.minimum.at(label, b, low)
-        label = label[label]
-        if np.array_equal(before, label):
-            break
-    moved = np.flatnonzero(label != np.arange(len(nodes)))
-    return nodes[moved], nodes[label[moved]]
-
-
 def links(nodes: DataFrame, max_bits: int = 4, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Links (``u``, ``v``) that join all fingerprints of ``nodes`` (``fp``, distinct) at most ``max_bits`` bits
     apart, directly or through each other.
@@ -167,7 +150,7 @@ def links(nodes: DataFrame, max_bits: int = 4, bucket_rows: int = BUCKET_ROWS) -
                 p, i = p[keep], i[keep]
                 hit = _ring_matches(fp[p], fp[i], at[i], max_bits)
                 if hit.any():
-                    u, v = _smallest_links(node[p[hit]], node[i[hit]])
+                    u, v = smallest_links(node[p[hit]], node[i[hit]])
                     found_u.append(u)
                     found_v.append(v)
                 begin = end
@@ -181,7 +164,7 @@ def links(nodes: DataFrame, max_bits: int = 4, bucket_rows: int = BUCKET_ROWS) -
             if cut < len(bucket):
                 held.extend(table.slice(cut).combine_chunks().to_batches())
             if found_u:
-                u, v = _smallest_links(np.concatenate(found_u), np.concatenate(found_v))
+                u, v = smallest_links(np.concatenate(found_u), np.concatenate(found_v))
                 found_u.clear()
                 found_v.clear()
                 yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
