@@ -32,6 +32,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
             .groupBy("component_id", "doc_id").agg(F.min("text_hash").alias("hash"), F.count(F.lit(1)).alias("n")))
     kept = stored(kept.select(F.col("doc_id").alias("id"), "hash", "n"), "kept")
     once = _matching(docs, kept.filter("n = 1"), "left_semi")
+    if kept.filter("n > 1").isEmpty():
+        return once
     # Rows may share both id and text; these few are told apart by nothing, so any one of them stays.
     repeated = _matching(docs, kept.filter("n > 1"), "left_semi").dropDuplicates(["doc_id", "text"])
     return once.unionByName(repeated)

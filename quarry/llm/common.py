@@ -74,26 +74,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest id reachable from every node of ``edges`` (columns ``u`` and ``v``, long, both directions
     meant). Returns ``node`` and ``component``; nodes without an edge to another node are absent.
 
-    Large-star and small-star steps alternate until the edge set no longer changes; it then links every node
-    straight to the smallest id of its component. Every step is a join and an aggregate over all edges, so no
-    component is ever gathered in one task.
+    Large-star and small-star steps alternate until every node has one link, straight to the smallest id of its
+    component. Every step is a join and an aggregate over all edges, so no component is ever gathered in one task.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(edges.sparkSession)
     pairs = (edges.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
              .distinct().checkpoint())
-    mark = None
     while True:
+        roles = pairs.select(F.col("u").alias("node"), F.lit(1).alias("links"), F.lit(False).alias("named")).unionByName(
+            pairs.select(F.col("v").alias("node"), F.lit(0).alias("links"), F.lit(True).alias("named")))
+        unsettled = roles.groupBy("node").agg(F.sum("links").alias("links"), F.max("named").alias("named"))
+        if unsettled.filter("links > 1 or links = 1 and named").isEmpty():
+            return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        large = both.join(low, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        # Pairs whose smaller end is the minimum of its own neighbourhood come from that end's step above.
-        large = large.filter("u <> v").distinct()
+        large = both.join(low, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u <> v")
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(low.select("u", F.col("m").alias("v"))))
         pairs = small.filter("u <> v").distinct().checkpoint()
-        state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if tuple(state) == mark:
-            return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        mark = tuple(state)
