@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import adjusted_skew, col_, corrected_kurt, safe_div
+from ..session import checkpoint_dir
 
 ROLL_STATS = ("mean", "min", "max", "median", "std", "skew", "kurt")
 
@@ -32,15 +33,18 @@ def series_positions(df: DataFrame, keys, order, name: str = "_ord") -> DataFram
     numbers its rows, and per entity the running total of its row counts in the earlier partitions (one
     small row per partition and entity) gives the offset."""
     keys, order = list(keys), list(order)
-    ordered = df.orderBy(*keys, *order).withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_dir(df.sparkSession)
+    # The rows are sorted once and kept: a second sort could draw other range bounds and number rows differently.
+    ordered = df.orderBy(*keys, *order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     ordered = ordered.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = ordered.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = ordered.join(offsets.select("_pid", *keys, "_off", "_first"), ["_pid", *keys])
+    offsets = offsets.select(F.col("_pid").alias("_part"), F.struct(*keys).alias("_entity"), "_off", "_first")
+    out = ordered.join(offsets, (F.col("_pid") == F.col("_part")) & F.struct(*keys).eqNullSafe(F.col("_entity")))
     return out.withColumn(name, F.col("_off") + F.col("_pos") - F.col("_first")).drop(
-        "_mid", "_pid", "_pos", "_off", "_first")
+        "_mid", "_pid", "_pos", "_off", "_first", "_part", "_entity")
 
 
 def chunked_series(df: DataFrame, keys, order, look_back: int, chunk_rows: int) -> DataFrame:

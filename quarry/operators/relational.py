@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 # Rows with more copies than this are expanded in chunks spread over many tasks.
 COPY_CHUNK = 1_000_000
 
@@ -91,7 +93,8 @@ def dense_index(df: DataFrame, order_cols, name: str = "code", start: int = 0, d
     ordered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    ordered = ordered.persist()
+    checkpoint_dir(df.sparkSession)
+    ordered = ordered.checkpoint()
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

@@ -213,8 +213,8 @@ def meter_backtest(spark: SparkSession, data_dir: str, start: str = "2022-04-11"
 SEASONAL_SCHEMA = "meter long, date date, forecast double, lower double, upper double"
 
 
-def _fit_trend_season(pdf: pd.DataFrame, start: dt.date, days: int, window: int) -> pd.DataFrame:
-    """Ridge fit of value on [1, t, weekday dummies] over the last ``window`` days of one meter."""
+def _fit_trend_season(pdf: pd.DataFrame, start: dt.date, days: int) -> pd.DataFrame:
+    """Ridge fit of value on [1, t, weekday dummies] over the history of one meter."""
     pdf = pdf.dropna(subset=["value"]).sort_values("date")
     meter = int(pdf["meter"].iloc[0])
     dates = [start + dt.timedelta(days=i) for i in range(days)]
@@ -222,7 +222,6 @@ def _fit_trend_season(pdf: pd.DataFrame, start: dt.date, days: int, window: int)
         m = float(pdf["value"].mean()) if len(pdf) else 0.0
         s = float(pdf["value"].std(ddof=1)) if len(pdf) > 1 else 0.0
         return pd.DataFrame({"meter": meter, "date": dates, "forecast": m, "lower": m - 1.96 * s, "upper": m + 1.96 * s})
-    pdf = pdf[pd.to_datetime(pdf["date"]) >= pd.Timestamp(start) - pd.Timedelta(days=window)]
     t0 = pd.Timestamp(start)
 
     def design(ds):
@@ -242,12 +241,12 @@ def _fit_trend_season(pdf: pd.DataFrame, start: dt.date, days: int, window: int)
     return pd.DataFrame({"meter": meter, "date": dates, "forecast": f, "lower": f - 1.96 * sd, "upper": f + 1.96 * sd})
 
 
-def seasonal_trend(values: DataFrame, start: str, days: int = 7, window: int = 28) -> DataFrame:
-    """Per meter, trend plus weekly seasonality fitted on its recent history (grouped applyInPandas: one
-    meter's last ``window`` days per call, bounded by the window)."""
+def seasonal_trend(values: DataFrame, start: str, days: int = 7) -> DataFrame:
+    """Per meter, trend plus weekly seasonality fitted on its whole history (grouped applyInPandas: one
+    value per day of one meter per call)."""
     s = dt.date.fromisoformat(start)
-    hist = values.filter((F.col("date") < F.lit(s)) & (F.col("date") >= F.lit(s - dt.timedelta(days=window))))
-    return hist.groupBy("meter").applyInPandas(lambda pdf: _fit_trend_season(pdf, s, days, window), SEASONAL_SCHEMA)
+    hist = values.filter(F.col("date") < F.lit(s))
+    return hist.groupBy("meter").applyInPandas(lambda pdf: _fit_trend_season(pdf, s, days), SEASONAL_SCHEMA)
 
 
 def seasonal_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ def supplier_growth_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = li.groupBy("l_suppkey", F.trunc(F.to_date("l_shipdate"), "month").alias("month")).agg(
         F.sum("l_quantity").alias("y"))
     grid = pn.densify_months(monthly, ["l_suppkey"], "month")
-    dense = grid.join(monthly, ["l_suppkey", "month"], "left").withColumn("y", F.coalesce("y", F.lit(0.0)))
+    monthly = monthly.select(F.col("l_suppkey").alias("supplier"), F.col("month").alias("shipped"), "y")
+    dense = grid.join(monthly, F.col("l_suppkey").eqNullSafe(F.col("supplier")) & (F.col("month") == F.col("shipped")), "left")
+    dense = dense.select("l_suppkey", "month", F.coalesce("y", F.lit(0.0)).alias("y"))
     out = growth_ratios(dense, ["l_suppkey"], "month", "y", 12)
     return out.select("l_suppkey", "month", "y", "r1", "r2", "r3", "r1_o12", "r2_o12")
 
