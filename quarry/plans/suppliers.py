@@ -37,7 +37,8 @@ WITH m AS (SELECT l_suppkey, CAST(date_trunc('month', l_shipdate) AS DATE) AS mo
            FROM lineitem GROUP BY ALL),
 g AS (SELECT l_suppkey, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
       FROM m GROUP BY l_suppkey),
-d AS (SELECT g.l_suppkey, g.month, coalesce(m.y, 0.0) AS y FROM g LEFT JOIN m USING (l_suppkey, month)),
+d AS (SELECT g.l_suppkey, g.month, coalesce(m.y, 0.0) AS y FROM g LEFT JOIN m
+      ON g.l_suppkey IS NOT DISTINCT FROM m.l_suppkey AND g.month = m.month),
 a AS (SELECT *, y / nullif(lag(y, 12) OVER w, 0) AS r1 FROM d WINDOW w AS (PARTITION BY l_suppkey ORDER BY month)),
 b AS (SELECT *, r1 / nullif(lag(r1, 12) OVER w, 0) AS r2 FROM a WINDOW w AS (PARTITION BY l_suppkey ORDER BY month)),
 c AS (SELECT *, r2 / nullif(lag(r2, 12) OVER w, 0) AS r3, lag(r1, 12) OVER w AS r1_o12, lag(r2, 12) OVER w AS r2_o12
