@@ -76,24 +76,32 @@ def blocks_of(vectors: DataFrame, block_rows: int) -> DataFrame:
 def _similar(a: np.ndarray, b: np.ndarray, similarity: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of all pairs with a cosine of at least ``similarity``: count the projections in which a row of
     ``b`` lies in the window around a row of ``a``, then verify the pairs that reach the calibrated count."""
-    length_a, length_b = np.sqrt((a * a).sum(1)), np.sqrt((b * b).sum(1))
+    a, b = (x / np.sqrt((x * x).sum(1))[:, None] for x in (a, b))
     axes = _directions(a.shape[1], seed)[:, 1:]
-    pa_, pb = ((a / length_a[:, None]) @ axes).astype(np.float32), ((b / length_b[:, None]) @ axes).astype(np.float32)
+    on_a, on_b = a @ axes, b @ axes
     # A little more than the window, for the rounding of projections.
-    half = np.float32(WINDOW * sqrt(2 - 2 * similarity) + 1e-5)
-    hits = np.zeros((len(a), len(b)), np.int8)
+    half = WINDOW * sqrt(2 - 2 * similarity) + 1e-9
+    # Ranks on a line fit 16 bits unless the caller asks for huge blocks. A rank before the window wraps round to a
+    # large number, so one comparison tests both ends.
+    kind = np.uint16 if len(b) < 1 << 16 else np.uint32
+    hits, ahead = np.zeros((len(a), len(b)), np.uint8), np.empty((len(a), len(b)), kind)
+    inside = np.empty(hits.shape, bool)
+    rank = np.empty(len(b), kind)
     for k in range(PROJECTIONS):
-        order = np.argsort(pb[:, k])
-        line = pb[order, k]
-        first, last = np.searchsorted(line, pa_[:, k] - half, "left"), np.searchsorted(line, pa_[:, k] + half, "right")
-        rank = np.empty(len(b), np.int32)
-        rank[order] = np.arange(len(b), dtype=np.int32)
-        hits += (rank >= first[:, None]) & (rank < last[:, None])
-    i, j = np.nonzero(hits >= calibrated_count())
-    keep = np.zeros(len(i), bool)
-    for at in range(0, len(i), 100_000):
-        s = slice(at, at + 100_000)
-        keep[s] = np.einsum("ij,ij->i", a[i[s]], b[j[s]]) / (length_a[i[s]] * length_b[j[s]]) >= similarity
+        order = np.argsort(on_b[:, k])
+        rank[order] = np.arange(len(b), dtype=kind)
+        first, last = (np.searchsorted(on_b[order, k], on_a[:, k] + end, side)
+                       for end, side in ((-half, "left"), (half, "right")))
+        np.subtract(rank, first.astype(kind)[:, None], out=ahead)
+        np.less(ahead, (last - first).astype(kind)[:, None], out=inside)
+        hits += inside.view(np.uint8)
+    # One matrix product verifies all counted pairs of the blocks; those within its rounding of the limit are worked
+    # out one by one, so that a pair's verdict doesn't depend on its block.
+    product = a @ b.T
+    i, j = np.nonzero((hits >= calibrated_count()) & (product >= similarity - 1e-9))
+    keep = product[i, j] >= similarity + 1e-9
+    close = np.flatnonzero(~keep)
+    keep[close] = (a[i[close]] * b[j[close]]).sum(1) >= similarity
     return i[keep], j[keep]
 
 
