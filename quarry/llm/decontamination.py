@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from .common import read_columns, stored
 
 WINDOW_WORDS = 10
+# Windows are sent to every task up to this size in memory; more of them meet the documents in a shuffle.
+BROADCAST_BYTES = 64_000_000
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Words are runs of ASCII letters, digits and any character beyond ASCII.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -40,8 +42,9 @@ def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
     is enough to meet on.
     """
     vocabulary = stored(windows.select(F.explode("window").alias("word")).distinct(), "vocabulary")
-    counts = (docs.select(F.explode(words(F.col("text"))).alias("word")).join(vocabulary, "word")
-              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    # Counted before the join, so that each task sends a word once.
+    counts = (docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+              .join(vocabulary, "word"))
     placed = windows.select("window", F.posexplode("window").alias("place", "word"))
     # A window with a word that no document has can't be quoted; the inner join leaves that word out, and the
     # check of the whole window refuses it later.
@@ -50,21 +53,36 @@ def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
             .select("window", F.col("rarest.word").alias("word"), F.col("rarest.place").alias("place")))
 
 
-def quoted_windows(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def _bytes_in_memory(windows: DataFrame) -> int:
+    """About how many bytes the rows of ``windows`` take: 16 for each array entry beside its text, 100 for a row."""
+    size = sum((F.octet_length(F.array_join(c, "")) + 16 * F.size(c) for c in ("window", "item_ids")), F.lit(100))
+    return windows.agg(F.sum(size.cast("long"))).first()[0] or 0
+
+
+def quoted_windows(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES
+                   ) -> DataFrame:
     """Every place where a document quotes a window: ``doc_id``, ``text_hash``, ``start``, ``end`` (word places)
     and ``item_ids``.
 
     Documents meet windows on the window's rarest word. The word's place fixes where the window would lie; it must
-    fit into the document and then equal its words there.
+    fit into the document and then equal its words there. Windows of up to ``broadcast_bytes`` go to the documents.
+    If there are more, each word goes to its windows, with no more of its document than a window can reach.
     """
     windows = stored(item_windows(items, size), "windows")
     keyed = stored(windows.join(rarest_words(windows, docs), "window"), "rarest")
     listed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w"))
-    spread = listed.select("doc_id", "text_hash", "w", F.posexplode("w").alias("at", "word"))
+    spread = listed.select("doc_id", "text_hash", "w", F.posexplode("w").alias("at", "word"), F.lit(0).alias("first"))
+    if _bytes_in_memory(keyed) <= broadcast_bytes:
+        keyed = F.broadcast(keyed)
+    else:
+        first = F.greatest(F.col("at") - (size - 1), F.lit(0))
+        spread = spread.select("doc_id", "text_hash", F.slice("w", first + 1, 2 * size - 1).alias("w"), "at", "word",
+                               first.alias("first"))
     start = F.col("at") - F.col("place")
+    inside = start - F.col("first")
     return (spread.join(keyed, "word")
-            .filter((start >= 0) & (start + F.size("window") <= F.size("w")))
-            .filter(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window"))
+            .filter((inside >= 0) & (inside + F.size("window") <= F.size("w")))
+            .filter(F.slice("w", F.greatest(inside, F.lit(0)) + 1, F.size("window")) == F.col("window"))
             .select("doc_id", "text_hash", start.alias("start"), (start + F.size("window")).alias("end"), "item_ids"))
 
 

@@ -1,7 +1,7 @@
 import hashlib
 import re
 
-from quarry.llm.decontamination import contaminated_documents, contamination
+from quarry.llm.decontamination import contaminated_documents, contamination, quoted_windows
 from tests.conftest import data_dir, data_root
 
 SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -50,3 +50,14 @@ def test_odd_rows(spark):
     assert sorted((tuple(r)[:6] for r in contamination(d, b).collect()), key=str) == sorted(plain(docs, named), key=str)
     assert contamination(d.limit(0), b).count() == 0
     assert not any(r.contaminated for r in contamination(d, b.limit(0)).collect())
+
+
+def test_many_windows_find_the_same(spark):
+    docs = spark.read.parquet(f"{data_dir()}/documents.parquet").select("doc_id", "text")
+    items = spark.read.parquet(f"{data_dir()}/benchmark.parquet").select("item_id", "text")
+
+    def found(limit):
+        return sorted((r.doc_id, r.start, r.end, sorted(r.item_ids))
+                      for r in quoted_windows(docs, items, broadcast_bytes=limit).collect())
+
+    assert found(64_000_000) == found(-1) != []
