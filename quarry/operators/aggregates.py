@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ..functions.special import digamma, digamma_np
 from ..functions.stats import kurt_of, safe_div, skew_of
+from ..session import checkpoint_dir
 from .relational import enrich, with_one_row
 
 STATS = {
@@ -195,30 +196,30 @@ def unpivot_panel(df: DataFrame, ids, cols, var_name: str = "variable", value_na
 
 
 def hierarchy_rollup(own: DataFrame, edges: DataFrame, node: str = "node", parent: str = "parent",
-                     value: str = "own", by=(), max_depth: int = 64) -> DataFrame:
+                     value: str = "own", by=()) -> DataFrame:
     """Bottom-up roll-up over a forest: a node with its own value keeps it; any other node takes the sum of
     its children's non-null values (NULL when none).
 
     ``own`` holds (node, *by, own value); ``edges`` holds (node, parent) for every node (parent NULL at roots).
     The roll-up proceeds level by level from the deepest nodes; each level is one join and one aggregate over
-    the nodes of that level, so the work is proportional to the tree size times the (small) depth. Cycles
-    are rejected by bounding the depth.
+    the nodes of that level, so the work is proportional to the tree size times the depth. A hierarchy with
+    more levels than nodes has a cycle and is rejected.
     """
     by = list(by)
     e = edges.select(F.col(node).alias("n"), F.col(parent).alias("p"))
     # Depth of every node: iterate parent pointers (depth is small; each step is a join of the edge table).
     depth = e.filter(F.col("p").isNull()).select("n", F.lit(0).alias("depth"))
     frontier = depth
-    for level in range(1, max_depth + 1):
-        nxt = e.join(frontier.select(F.col("n").alias("p")), "p").select("n", F.lit(level).alias("depth"))
-        if nxt.limit(1).count() == 0:
+    checkpoint_dir(own.sparkSession)
+    for level in range(1, e.count() + 1):
+        nxt = e.join(frontier.select(F.col("n").alias("p")), "p").select("n", F.lit(level).alias("depth")).checkpoint()
+        if nxt.isEmpty():
             break
         depth = depth.unionByName(nxt)
         frontier = nxt
     else:
-        raise ValueError("hierarchy deeper than max_depth or cyclic")
-    from ..session import checkpoint_dir
-    checkpoint_dir(own.sparkSession)
+        if not frontier.isEmpty():
+            raise ValueError("the hierarchy has a cycle")
     # Reliable checkpoints keep the plan (and the lineage after a lost executor) from growing level by level.
     depth = depth.checkpoint()
     max_level = depth.agg(F.max("depth")).first()[0] or 0

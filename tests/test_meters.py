@@ -3,6 +3,7 @@
 import pandas as pd
 import pytest
 
+from quarry.operators.aggregates import hierarchy_rollup
 from quarry.plans import meters as me
 from tests.conftest import assert_rows_match, compare_with_sql, data_dir, data_root
 
@@ -62,3 +63,10 @@ def test_node_rollup_matches_python(spark, scale):
     folder = data_dir(scale) if scale != "odd" else f"{data_root()}/odd"
     actual = [tuple(r) for r in me.meter_node_rollup(spark, folder).collect()]
     assert_rows_match(actual, brute_rollup(folder))
+
+
+def test_deep_hierarchy_rolls_up(spark):
+    depth = 70
+    edges = spark.createDataFrame([(i, i - 1 if i else None) for i in range(depth)], "node int, parent int")
+    own = spark.createDataFrame([(i, 5.0 if i == depth - 1 else None) for i in range(depth)], "node int, own double")
+    assert {tuple(r) for r in hierarchy_rollup(own, edges).collect()} == {(i, 5.0) for i in range(depth)}
