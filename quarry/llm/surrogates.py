@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -14,10 +15,18 @@ from pyspark.sql import functions as F
 from .common import read_columns, stored, text_runs
 
 KEY = "surrogates"
-_FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа|Госпожа"
+_FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Dra|г-жа|Госпожа"
 _MALE = "Mr|Herr|Monsieur|Señor|Sr|г-н|Господин"
+_NEUTRAL = "Mx|Dr|Doctor|Doktor|Prof|Professor|Rev|Reverend|Доктор|Профессор"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_NAME = r"[^\W\d_]+(?:[-'’](?!s\b)[^\W\d_]+)*"
+_UPPER = f"[{''.join(c for c in map(chr, range(0x2000)) if c.isupper())}]"
+_NAME = rf"{_UPPER}[^\W\d_]*(?:[-'’](?!s\b)[^\W\d_]+)*"
+_PARTICLE = "(?:van|von|vom|der|den|de|del|della|da|dos|di|du|la|le|ter|ten|zu|zur|bin|ibn|al|el|y) "
+_ROLE = "President|Speaker|Chairman|Chair|Minister|Secretary|Ambassador|Präsident|Präsidentin"
+# Capitalised words that end a name, as in "Mr. Smith Jr.".
+_NO_NAME = ("Jr|Sr|II|III|IV|PhD|MD|Esq|A|An|The|This|That|These|Those|I|You|He|She|It|We|They|Me|Him|Her|Us|Them|My|Your|His|Its|Our|Their|And|Or|But|"
+            "If|In|On|At|By|To|Of|For|From|With|As|Is|Was|Are|Were|Has|Had|Have|Do|Did|Does|Not|No|So|Then|There|When|Who|"
+            "What|Where|Why|How|Out|After|Before")
 
 # Each kind of entity by the group that holds its value.
 _ENTITY = re.compile(
@@ -29,13 +38,18 @@ _ENTITY = re.compile(
     r"|(?<!\w)(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?<!\w)(?P<key>(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_\w{20,}|xox[abp]-[\w-]{10,}|sk-[\w-]{20,})(?![\w-])"
     r"|(?i:(?<![^\W_])(?:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*[\"']?)(?P<secret>[^\s\"',;]{5,}[^\s\"',;.!?)])")
-_TITLED = re.compile(rf"(?:(?P<f>{_FEMALE})|(?P<m>{_MALE}))\b\.? (?P<name>{_NAME}(?: {_NAME})?)")
+_TITLE = rf"(?:{_FEMALE}|{_MALE}|{_NEUTRAL})\b"
+_PART = rf"(?:{_PARTICLE}){{0,3}}(?:{_UPPER}(?:\.| (?={_UPPER}))|(?!{_TITLE}|(?:{_ROLE}|{_NO_NAME})\b){_NAME})"
+_TITLED = re.compile(rf"(?<!\w)(?P<titles>{_TITLE}(?:\.?\s(?:{_TITLE}|(?:{_ROLE})\b))*)\.?\s(?P<name>{_PART}(?:(?: |(?<=[. ])-?){_PART})*)")
+_GENDER = re.compile(rf"(?P<f>(?:{_FEMALE})\b)|(?:{_MALE})\b")
+_WORD = re.compile(rf"(?<![^\W_]){_NAME}")
 _SIGNS = re.compile(r"[0-9@=:]")
 _SYLLABLES = {
     "latin": "ba be bo da de do fa fe fi ga ka ke la le li lo ma me mi na ne ni pa pe ra re ri ro sa se ta te ti va".split(),
     "cyrillic": "ба бе бо да до га ка ке ла ле ли ма ми на не ни па по ра ре ри ро са се та те ти ва ве".split()}
 _ENDING = {("latin", "f"): "na", ("latin", "m"): "ron", ("latin", ""): "sen",
-           ("cyrillic", "f"): "на", ("cyrillic", "m"): "рон", ("cyrillic", ""): "ко"}
+           ("cyrillic", "f"): "на", ("cyrillic", "m"): "рон", ("cyrillic", ""): "ко",
+           ("latin", "n"): "lin", ("cyrillic", "n"): "лин"}
 
 
 def _canonical(kind: str, value: str) -> str:
@@ -47,33 +61,63 @@ def _canonical(kind: str, value: str) -> str:
     return value.lower() if kind == "email" or kind.startswith("name") else value
 
 
+def _people(text: str) -> tuple[dict[int, str], dict[str, str]]:
+    """The kinds of name parts by their place after a form of address, and by the word for mentions elsewhere.
+
+    The last full part is the surname, those before it are given names. A part that stands alone is a surname unless
+    the text also has it as a given name. An initial is of the kind "initial".
+    """
+    places, given, surnames, alone = {}, {}, {}, []
+    for m in _TITLED.finditer(text):
+        gender = _GENDER.search(m["titles"])
+        kind = f"name{'n' if gender is None else 'f' if gender['f'] else 'm'}"
+        parts = [(p.start(), p[0].lower()) for p in _WORD.finditer(text, *m.span("name"))]
+        full = [p for p in parts if len(p[1]) > 1]
+        places |= {at: "initial" for at, word in parts if len(word) == 1}
+        if len(full) == 1:
+            alone.append(full[0][1])
+        elif full:
+            for at, word in full[:-1]:
+                places[at] = kind
+                if given.get(word, "namen") == "namen":
+                    given[word] = kind
+            places[full[-1][0]] = surnames[full[-1][1]] = "name"
+    # A form of address without a gender takes it from another mention.
+    places = {at: given[_WORD.match(text, at)[0].lower()] if kind == "namen" else kind for at, kind in places.items()}
+    return places, dict.fromkeys(alone, "name") | given | surnames
+
+
 def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, canonical value) of every entity, in order and without overlaps.
 
-    People are found by their form of address, which also gives the gender; given name and surname are entities
-    of their own, so later mentions by surname alone agree.
+    People are found by a form of address, which may also give the gender; given name and surname are entities of
+    their own. Every other capitalised mention of these names in the text counts too, even where the word means
+    something else, so that no name stays. The value of an initial is the given name it stands for, if the text has it.
     """
     text, found = text or "", []
     if _SIGNS.search(text):
         for m in _ENTITY.finditer(text):
             kind = m.lastgroup if m.lastgroup != "gap" else "card"
             found.append((*m.span(kind), kind, _canonical(kind, m[kind])))
-    for m in _TITLED.finditer(text):
-        at = m.start("name")
-        parts = [p for p in m["name"].split(" ") if p[:1].isupper()]
-        if parts and m["name"].startswith(parts[0]):
-            gender = "f" if m["f"] else "m"
-            for i, part in enumerate(parts):
-                kind = f"name{gender}" if len(parts) == 2 and i == 0 else "name"
-                found.append((at, at + len(part), kind, _canonical(kind, part)))
-                at += len(part) + 1
-    found.sort()
-    kept, end = [], 0
-    for item in found:
-        if item[0] >= end:
-            kept.append(item)
-            end = item[1]
-    return kept
+    places, names = _people(text)
+    if not places and not names:
+        return found
+    # Names lie between the other entities; those that hold a name, such as addresses, are replaced as a whole.
+    gaps = zip([0, *(e[1] for e in found)], [*(e[0] for e in found), len(text)])
+    for start, end in list(gaps):
+        after = end
+        for m in reversed(list(_WORD.finditer(text, start, end))):
+            word = m[0].lower()
+            kind = places.get(m.start()) or names.get(word)
+            if not kind and len(word) == 1 and after < end and text[m.end():after] in (".", ". ", ".-"):
+                kind = "initial"
+            if kind == "initial":
+                full = next((n for n, k in names.items() if k != "name" and n[0] == word), word)
+                kind, word = f"initial{names.get(full, 'namen')[4:]}", full
+            if kind:
+                found.append((*m.span(), kind, word))
+                after = m.start()
+    return sorted(found)
 
 
 class _Stream:
@@ -131,6 +175,11 @@ def surrogate(kind: str, value: str, key: str = KEY, attempt: int = 0) -> str:
         # No surrogate lies in a private or special network.
         octets[0] = {10: 11, 127: 128, 169: 170, 172: 173, 192: 193}.get(octets[0], min(octets[0], 223))
         return ".".join(map(str, octets))
+    if kind.startswith("initial"):
+        if len(value) > 1:
+            return surrogate(f"name{kind[7:]}", value, key, attempt)[0]
+        others = (surrogate("namen", value, key, i)[0] for i in itertools.count(attempt))
+        return next(c for c in others if c != value)
     if kind.startswith("name"):
         script = "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"
         syllables = _SYLLABLES[script]
@@ -145,7 +194,7 @@ def _lay_out(original: str, kind: str, new: str) -> str:
     if kind in ("phone", "card", "national", "iban"):
         chars = iter(new)
         return "".join(next(chars) if c.isalnum() else c for c in original)
-    if kind.startswith("name"):
+    if kind.startswith(("name", "initial")):
         return new.upper() if original.isupper() and len(original) > 1 else new.capitalize()
     return new
 
@@ -156,19 +205,19 @@ def replace_entities(text: str | None, attempts: dict[tuple[str, str], int], key
         return text
     out, end = [], 0
     for start, stop, kind, value in found:
-        out += [text[end:start],
-                _lay_out(text[start:stop], kind, surrogate(kind, value, key, attempts.get((kind, value), 0)))]
+        attempt = attempts.get((kind.replace("initial", "name"), value), 0)
+        out += [text[end:start], _lay_out(text[start:stop], kind, surrogate(kind, value, key, attempt))]
         end = stop
     return "".join(out) + text[end:]
 
 
 def entity_table(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The entities of each text: ``text_hash``, ``kind`` and canonical ``value``."""
+    """The entities of each text: ``text_hash``, ``kind`` and canonical ``value``. Initials follow their names."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_runs(batches, 1):
             hashes = rows.column(0).to_pylist()
             found = [(h, kind, value) for h, t in zip(hashes, texts)
-                     for kind, value in dict.fromkeys(e[2:] for e in find_entities(t))]
+                     for kind, value in dict.fromkeys(e[2:] for e in find_entities(t)) if not kind.startswith("initial")]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["text_hash", "kind", "value"])
 
