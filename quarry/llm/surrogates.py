@@ -31,13 +31,17 @@ _NO_NAME = ("Jr|Sr|II|III|IV|PhD|MD|Esq|A|An|The|This|That|These|Those|I|You|He|
 # Each kind of entity by the group that holds its value.
 _ENTITY = re.compile(
     r"(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d-])(?:\(\d{3}\) |\d{3}[.-])\d{3}[.-]\d{4}(?![\d-]))"
+    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|(?<![\d-])(?:[01][ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-]|[2-9]\d\d )\d{3}[ .-]\d{4}(?![\d-])"
+    r"|(?<![\w.-])(?=(?:\D{0,2}\d){10})(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}[ -])\d{3,4}[ -]?\d{3,4}(?![\d-])"
+    r"|(?<![\w.-])0[1-9](?:[ .]\d\d){4}(?![\d-]))"
     r"|(?<![\w.])(?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7})(?!\w)"
     r"|(?<![\w-])(?P<national>\d{3}-\d{2}-\d{4})(?![\w-])"
     rf"|(?<![\w.])(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)"
     r"|(?<!\w)(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?<!\w)(?P<key>(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_\w{20,}|xox[abp]-[\w-]{10,}|sk-[\w-]{20,})(?![\w-])"
-    r"|(?i:(?<![^\W_])(?:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*[\"']?)(?P<secret>[^\s\"',;]{5,}[^\s\"',;.!?)])")
+    r"|(?i:(?<![^\W_])(?:password|passwd|pwd|token|secret|api_?key)(?:\\?[\"'])?\s*[=:]\s*(?:\\?[\"'])?)"
+    r"(?P<secret>[^\s\"',;]{5,}[^\s\"',;.!?)\\])")
 _TITLE = rf"(?:{_FEMALE}|{_MALE}|{_NEUTRAL})\b"
 _PART = rf"(?:{_PARTICLE}){{0,3}}(?:{_UPPER}(?:\.| (?={_UPPER}))|(?!{_TITLE}|(?:{_ROLE}|{_NO_NAME})\b){_NAME})"
 _TITLED = re.compile(rf"(?<!\w)(?P<titles>{_TITLE}(?:\.?\s(?:{_TITLE}|(?:{_ROLE})\b))*)\.?\s(?P<name>{_PART}(?:(?: |(?<=[. ])-?){_PART})*)")
