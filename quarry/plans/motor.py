@@ -65,16 +65,22 @@ SELECT session_id, rank, CASE WHEN session_id IN (SELECT session_id FROM o WHERE
        pm, """ + ", ".join(MOTOR_SENSORS) + " FROM u"
 
 
+def anchor_test(anchors):
+    """Whether a rank is an anchor. ``anchors`` lists them, or is itself such a test, which has no largest anchor."""
+    return anchors if callable(anchors) else lambda rank: rank.isin(*anchors)
+
+
 def anchor_window_features(df: DataFrame, col: str = "pm", anchors=ANCHORS, windows=WINDOWS,
                            decay: float = 0.9, name: str = "w{n}_{stat}") -> DataFrame:
     """Statistics of ``col`` over the n ranks ending at each anchor (ranks a .. a+n-1), and decayed sums.
 
-    Only ranks that some anchor window touches are read (a range filter that reaches the scan); one
+    Of listed anchors, only ranks that some window touches are read (a range filter that reaches the scan); one
     window pass per series then serves every anchor and window length. A statistic is NULL unless all n
     ranks exist with a non-null value.
     """
-    lo, hi = min(anchors), max(anchors) + max(windows) - 1
-    part = df.filter(F.col("rank").between(lo, hi)).select("session_id", "rank", col)
+    part = df.select("session_id", "rank", col)
+    if not callable(anchors):
+        part = part.filter(F.col("rank").between(min(anchors), max(anchors) + max(windows) - 1))
     w = Window.partitionBy("session_id").orderBy("rank")
     x = F.col(col)
     cols = {}
@@ -98,7 +104,7 @@ def anchor_window_features(df: DataFrame, col: str = "pm", anchors=ANCHORS, wind
         cols[f"decay{n}"] = F.when(F.count(x).over(fr) == n,
                                    weighted / F.pow(F.lit(decay), F.col("rank").cast("double")))
     out = part.select("session_id", "rank", *[e.alias(k) for k, e in cols.items()])
-    return out.filter(F.col("rank").isin(*anchors)).withColumnRenamed("rank", "anchor")
+    return out.filter(anchor_test(anchors)(F.col("rank"))).withColumnRenamed("rank", "anchor")
 
 
 def motor_anchor_window_features(spark: SparkSession, data_dir: str, anchors=ANCHORS) -> DataFrame:
@@ -135,8 +141,7 @@ def recent_and_targets(df: DataFrame, col: str = "pm", anchors=ANCHORS, recent:
                        horizon: int = 12) -> DataFrame:
     """Per series and anchor: the last ``recent`` values (day_1 is the anchor) and the next ``horizon``
     values as targets (y_h at rank a - h). Each row is expanded only to the anchors whose span it lies in."""
-    anchors_arr = F.array(*[F.lit(a) for a in anchors])
-    spans = F.filter(anchors_arr, lambda a: (F.col("rank") >= a - horizon) & (F.col("rank") <= a + recent - 1))
+    spans = F.filter(F.sequence(F.col("rank") - (recent - 1), F.col("rank") + horizon), anchor_test(anchors))
     x = df.select("session_id", "rank", col, F.explode(spans).alias("anchor"))
     x = x.withColumn("_off", F.col("rank") - F.col("anchor"))
     aggs = [F.max(F.when(F.col("_off") == k - 1, F.col(col))).alias(f"day_{k}") for k in range(1, recent + 1)]
@@ -165,11 +170,16 @@ def offset_window_features(df: DataFrame, col: str = "pm", anchors=ANCHORS, offs
                            windows=WINDOWS) -> DataFrame:
     """The anchor-window statistics as they stood ``o`` steps before each anchor (anchor rank a + o),
     suffixed ``_o{o}``; one pass computes all shifted anchors, then they are aligned to the anchor."""
-    shifted = sorted({a + o for a in anchors for o in offsets})
+    is_anchor = anchor_test(anchors)
+    if callable(anchors):
+        def shifted(rank):
+            return F.exists(F.array(*[rank - o for o in offsets]), is_anchor)
+    else:
+        shifted = sorted({a + o for a in anchors for o in offsets})
     feats = anchor_window_features(df, col, shifted, windows)
     out = None
     for o in offsets:
-        part = feats.withColumn("anchor", F.col("anchor") - o).filter(F.col("anchor").isin(*anchors))
+        part = feats.withColumn("anchor", F.col("anchor") - o).filter(is_anchor(F.col("anchor")))
         part = part.select("session_id", "anchor", *[F.col(c).alias(f"{c}_o{o}") for c in feats.columns
                                                     if c not in ("session_id", "anchor")])
         out = part if out is None else out.join(part, ["session_id", "anchor"], "full")

@@ -198,14 +198,15 @@ def recursive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.agg(F.avg(F.abs(F.col("pm") - F.col("y"))).alias("mae"), F.avg(F.abs(F.col("naive") - F.col("y"))).alias("naive_mae"))
 
 
-def motor_anchor_dataset(spark: SparkSession, data_dir: str, valid_anchor: int = 25, test_anchor: int = 13,
-                         max_anchor: int = 361) -> DataFrame:
+def motor_anchor_dataset(spark: SparkSession, data_dir: str, valid_anchor: int = 25, test_anchor: int = 13) -> DataFrame:
     """Training, validation and test rows: anchor windows (to the anchor only), offsets, recent values,
-    statistics of the series up to the anchor and the 12 targets. Training anchors 37, 49, ... have targets
-    at ranks 25 and above, so they never overlap the validation targets (ranks 13-24)."""
+    statistics of the series up to the anchor and the 12 targets. Training anchors 37, 49, ... reach to the start
+    of each series. Their targets lie at ranks 25 and above, so they never overlap the validation targets (13-24)."""
     df = mt.motor(spark, data_dir)
-    train_anchors = list(range(valid_anchor + HORIZON, max_anchor + 1, HORIZON))
-    anchors = [test_anchor, valid_anchor, *train_anchors]
+
+    def anchors(rank: Column) -> Column:
+        return (rank == test_anchor) | (rank >= valid_anchor) & ((rank - valid_anchor) % HORIZON == 0)
+
     win = mt.anchor_window_features(df, "pm", anchors)
     off = mt.offset_window_features(df, "pm", anchors, offsets=(3, 6, 9, 12), windows=(3, 12))
     rec = mt.recent_and_targets(df, "pm", anchors)
@@ -213,7 +214,7 @@ def motor_anchor_dataset(spark: SparkSession, data_dir: str, valid_anchor: int =
     w = Window.partitionBy("session_id").orderBy(F.col("rank").desc()).rowsBetween(Window.unboundedPreceding, 0)
     stats = df.select("session_id", F.col("rank").alias("anchor"), F.avg("pm").over(w).alias("series_mean"),
                       F.stddev_samp("pm").over(w).alias("series_std"), F.min("pm").over(w).alias("series_min"),
-                      F.max("pm").over(w).alias("series_max")).filter(F.col("anchor").isin(*anchors))
+                      F.max("pm").over(w).alias("series_max")).filter(anchors(F.col("anchor")))
     out = rec.join(win, ["session_id", "anchor"], "left").join(off, ["session_id", "anchor"], "left").join(
         stats, ["session_id", "anchor"], "left")
     split = F.when(F.col("anchor") == test_anchor, "test").when(F.col("anchor") == valid_anchor, "valid").otherwise("train")

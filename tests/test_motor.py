@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from quarry.plans import motor as mt
+from quarry.plans import motor_forecast as mf
 from quarry.sources.schemas import MOTOR_SENSORS
 from tests.conftest import compare_with_sql, data_dir
 
@@ -22,6 +23,19 @@ def test_matches_sql(spark, job, sql, scale):
     compare_with_sql(spark, job, sql, scale, rel=1e-5)
 
 
+def test_training_anchors_reach_the_start_of_each_series(spark):
+    df = pd.read_parquet(f"{data_dir()}/motor.parquet").drop_duplicates()
+    pm = df.set_index(["session_id", "rank"])["pm"].to_dict()
+    want = {(s, r) for s, r in pm if r == 13 or r >= 25 and r % 12 == 1}
+    got = {(r.session_id, r.anchor): r for r in mf.motor_anchor_dataset(spark, data_dir()).collect()}
+    assert max(a for _, a in want) > 361 and set(got) == want
+    for (s, a), row in got.items():
+        assert row.split == {13: "test", 25: "valid"}.get(a, "train")
+        for name, rank in (("day_1", a), ("day_12", a + 11), ("y_1", a - 1), ("y_12", a - 12)):
+            value = pm.get((s, rank))
+            assert row[name] == (None if value is None or np.isnan(value) else pytest.approx(value)), (s, a, name)
+
+
 def _design():
     df = pd.read_parquet(f"{data_dir()}/motor.parquet").drop_duplicates()
     df = df.dropna(subset=["pm", *MOTOR_SENSORS])
