@@ -9,7 +9,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from .common import read_columns, stored
-from .vector_blocks import beside, integer_vectors, matrix, products
+from .vector_blocks import beside, integer_vectors, largest_product, matrix, products
 
 BINS = 256
 QUERY_ROWS, BLOCK_ROWS = 4096, 8192
@@ -53,8 +53,7 @@ def score_counts(brackets: DataFrame, rows: DataFrame, width: int) -> DataFrame:
 def kth_scores(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """``queries`` with ``low``, the k-th highest score of each (its lowest, if it has fewer), and ``left``, how many
     rows of exactly that score belong to the k highest."""
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    bound = int(rows.agg(F.max(square)).first()[0] or 0) + 1
+    bound = largest_product(rows)
     if bound >= 2 ** 62:
         raise ValueError("the vectors are too long for 64-bit scores")
     width = 1

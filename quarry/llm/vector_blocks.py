@@ -36,6 +36,8 @@ def beside(queries: DataFrame, rows: DataFrame, run: Callable[[pa.Table, pa.Tabl
     own = [F.pmod(F.xxhash64("vec_id"), F.lit(k)).cast("int") for k in (n, m)]
     every = [F.explode(F.sequence(F.lit(0), F.lit(k - 1))) for k in (n, m)]
     keys = ["query_block", "row_block", "dims"]
+    # Queries often are rows of the other table; new names for their columns keep the two sides apart.
+    queries = queries.select([F.col(c).alias(c) for c in queries.columns])
     left = queries.withColumns({"query_block": own[0], "dims": F.size("vector")}).withColumn("row_block", every[1])
     right = rows.withColumns({"row_block": own[1], "dims": F.size("vector")}).withColumn("query_block", every[0])
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
@@ -59,3 +61,9 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     bound = np.sqrt((a.astype(float) ** 2).sum(1).max() * (b.astype(float) ** 2).sum(1).max())
     kind = np.float32 if bound < 2 ** 23 else np.float64 if bound < 2 ** 52 else np.int64
     return (a.astype(kind) @ b.astype(kind).T).astype(np.int64)
+
+
+def largest_product(rows: DataFrame) -> int:
+    """A whole number that no inner product of two vectors of ``rows`` exceeds."""
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return int(rows.agg(F.max(square)).first()[0] or 0) + 1
