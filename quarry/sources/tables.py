@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
 from .schemas import SCHEMAS
 
 
@@ -48,6 +50,17 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
     writer.parquet(path)
 
 
+def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """``out_dir``, or a fresh folder for this run of ``job`` below the shared checkpoint folder."""
+    return out_dir or scratch_path(spark, f"{job}-{uuid.uuid4().hex}")
+
+
+def write_new(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a folder that doesn't exist yet and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, path: str, reuse: bool = True, partition_by=None) -> DataFrame:
     """Write a prepared table once and read it back; later runs reuse the saved copy when ``reuse``.
 
