@@ -6,27 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.moments import group_moments
 from ..sources.schemas import MOTOR_SENSORS
 from ..sources.tables import read_table
 
 ALPHAS = (1.0, 0.1, 0.001, 0.0005)
 
 
-def fold_moments(df: DataFrame, features: list[str], label: str, fold) -> dict[int, np.ndarray]:
-    """Per fold the sums of all products of 1, the features and the label, as a square matrix."""
-    columns = [F.lit(1.0), *[F.col(c).cast("double") for c in (*features, label)]]
-    n = len(columns)
-    pairs = [(i, j) for i in range(n) for j in range(i, n)]
-    sums = df.groupBy(fold.alias("_fold")).agg(*[F.sum(columns[i] * columns[j]).alias(f"_{i}_{j}") for i, j in pairs])
-    found = {}
-    for row in sums.collect():
-        matrix = np.zeros((n, n))
-        for i, j in pairs:
-            matrix[i, j] = matrix[j, i] = row[f"_{i}_{j}"]
-        found[row["_fold"]] = matrix
-    return found
-
-
 def lasso(moments: np.ndarray, alpha: float, sweeps: int = 100_000) -> np.ndarray:
     """Intercept and coefficients that minimise ``(1/2n) sum (y - b0 - x b)^2 + alpha sum |b|``.
 
@@ -67,7 +53,7 @@ def select_by_lasso(df: DataFrame, features: list[str], label: str, fold, alphas
 
     Rows with a null count nowhere. ``fold`` is a column of few values. With fewer than two folds ``chosen`` is null.
     """
-    moments = fold_moments(df.dropna(subset=[*features, label]), features, label, fold)
+    moments = group_moments(df.dropna(subset=[*features, label]), features, label, fold)
     rows, errors = [], {}
     total = sum(moments.values())
     for alpha in alphas:
