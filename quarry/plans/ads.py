@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
+from ..operators.label_bins import label_bins
 from ..operators.relational import collapse_copies, concat_train_test, dense_index, enrich, expand_copies
 from ..sources.tables import read_table
 
@@ -305,3 +306,9 @@ SELECT t.clickTime, t.userID, t.appID, t.positionID, t.connectionType, cc.conn_c
   CAST(coalesce(t.connectionType = 4, false) AS TINYINT) AS conn_4
 FROM ad_clicks t LEFT JOIN cc USING (connectionType) JOIN ap USING (appID, positionID)
 """
+
+
+def label_guided_bins(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """User age (0 means unknown) and click hour, binned by how well they separate conversions."""
+    clicks = read_table(spark, data_dir, "ad_clicks").withColumn("age", F.nullif("age", F.lit(0)))
+    return label_bins(clicks, ["age", "hour"], "label", n)

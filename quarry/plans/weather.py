@@ -14,9 +14,10 @@ from ..functions.calendar import calendar_columns, daypart, month_flags, season
 from ..operators import clean as cl
 from ..operators import panel as pn
 from ..operators.aggregates import multi_grain_stats
+from ..operators.feature_search import feature_table, rate_features
 from ..operators.relational import dense_index
 from ..sources.schemas import WEATHER_MEASURES
-from ..sources.tables import read_table, write_parquet
+from ..sources.tables import output_folder, read_table, write_new, write_parquet
 
 SENTINELS = (999999.0, 32766.0)  # codes the stations send for "no measurement"
 
@@ -327,3 +328,15 @@ SELECT fold, CAST(0 AS BIGINT) AS train_first, CAST(vf - 1 AS BIGINT) AS train_l
        CAST(vl AS BIGINT) AS valid_last, p1.time AS valid_start_time, p2.time AS valid_end_time
 FROM f JOIN p p1 ON p1.pos = f.vf JOIN p p2 ON p2.pos = f.vl
 """
+
+
+HUMIDITY = ["wet_bulb", "dew_point", "vapour_pressure", "humidity"]
+
+
+def weather_feature_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Powers and pairs of the humidity measures, rated by their correlation with temperature. The features of every station
+    and time are written to ``out_dir``, by default a fresh folder below the shared one."""
+    folder = output_folder(spark, out_dir, "weather-features")
+    clean = write_new(clean_weather(spark, data_dir).select("station", "time", *HUMIDITY, "temperature"), f"{folder}/clean")
+    write_new(feature_table(clean, ["station", "time"], HUMIDITY), f"{folder}/features")
+    return rate_features(clean, HUMIDITY, "temperature")
