@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import finite_or_null, safe_div
+from .quantiles import exact_quantiles, group_quantiles, quantile_row
 from .relational import with_one_row
 
 
@@ -24,14 +25,21 @@ def normalize_missing(df: DataFrame, cols, sentinels=()) -> DataFrame:
     return df.withColumns(out)
 
 
-def _stat(strategy: str, c: str):
-    if strategy == "mean":
-        return F.avg(c)
-    if strategy == "median":
-        return F.percentile(c, 0.5)
-    if strategy == "mode":
-        return F.mode(c, True)
-    raise ValueError(f"unknown fill strategy {strategy!r}")
+def _statistics(df: DataFrame, cols, strategy: str, name: str, keys=()) -> DataFrame:
+    """The fill value of each column, over the whole frame (one row) or per group. Texts take their most frequent value."""
+    if strategy not in ("mean", "median", "mode"):
+        raise ValueError(f"unknown fill strategy {strategy!r}")
+    types = dict(df.dtypes)
+    middle = [c for c in cols if strategy == "median" and types[c] != "string"]
+    rest = [(F.avg(c) if strategy == "mean" and types[c] != "string" else F.mode(c, True)).alias(name.format(col=c))
+            for c in cols if c not in middle]
+    found = df.groupBy(*keys).agg(*rest) if rest else None
+    if not middle:
+        return found
+    medians = group_quantiles(df, list(keys), middle, 0.5, name) if keys else quantile_row(df, middle, 0.5, name)
+    if found is None:
+        return medians
+    return found.join(medians, list(keys), "left") if keys else with_one_row(found, medians)
 
 
 def fill_constant(df: DataFrame, cols, numeric=0, text="0") -> DataFrame:
@@ -45,23 +53,16 @@ def fill_statistic(df: DataFrame, cols, strategy: str = "mean", fit: DataFrame |
     most frequent value, ties by the smallest."""
     fit = fit if fit is not None else df
     types = dict(df.dtypes)
-    if strategy not in ("mean", "median", "mode"):
-        raise ValueError(f"unknown fill strategy {strategy!r}")
-    stats = fit.agg(*[_stat("mode" if types[c] == "string" else strategy, c).alias(f"_fill_{c}") for c in cols])
-    out = with_one_row(df, stats)
+    out = with_one_row(df, _statistics(fit, cols, strategy, "_fill_{col}"))
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_fill_{c}").cast(types[c])) for c in cols}).drop(
         *[f"_fill_{c}" for c in cols])
 
 
 def fill_by_group(df: DataFrame, keys, cols, strategy: str = "mean") -> DataFrame:
     """Fill NULLs from the row's own group, falling back to the whole column when the group has no value."""
-    if strategy not in ("mean", "median", "mode"):
-        raise ValueError(f"unknown fill strategy {strategy!r}")
     types = dict(df.dtypes)
-    grp = df.groupBy(*keys).agg(*[_stat("mode" if types[c] == "string" else strategy, c).alias(f"_g_{c}")
-                                 for c in cols])
-    glob = df.agg(*[_stat("mode" if types[c] == "string" else strategy, c).alias(f"_a_{c}") for c in cols])
-    out = with_one_row(df.join(grp, list(keys), "left"), glob)
+    grp = _statistics(df, cols, strategy, "_g_{col}", keys)
+    out = with_one_row(df.join(grp, list(keys), "left"), _statistics(df, cols, strategy, "_a_{col}"))
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_g_{c}").cast(types[c]),
                                           F.col(f"_a_{c}").cast(types[c])) for c in cols}).drop(
         *[f"_g_{c}" for c in cols], *[f"_a_{c}" for c in cols])
@@ -114,7 +115,8 @@ def scale(df: DataFrame, cols, kind: str = "standard", fit: DataFrame | None = N
 
 def iqr_fences(df: DataFrame, col: str, scale_: float = 3.0) -> DataFrame:
     """One row: q1, q3 (exact, linear interpolation) and the fences lo, hi."""
-    q = df.agg(F.percentile(col, 0.25).alias("q1"), F.percentile(col, 0.75).alias("q3"))
+    found = F.max("quantiles")
+    q = exact_quantiles(df, [col], [0.25, 0.75]).agg(found[0].alias("q1"), found[1].alias("q3"))
     return q.select("q1", "q3", (F.col("q1") - scale_ * (F.col("q3") - F.col("q1"))).alias("lo"),
                     (F.col("q3") + scale_ * (F.col("q3") - F.col("q1"))).alias("hi"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import adjusted_skew, col_, corrected_kurt, safe_div
 from ..session import checkpoint_dir
+from .quantiles import group_quantiles
 
 ROLL_STATS = ("mean", "min", "max", "median", "std", "skew", "kurt")
 
@@ -127,10 +128,11 @@ def pct_change_columns(keys, order, col: str, periods, name: str = "pct_{p}") ->
 def group_transform(df: DataFrame, keys, col: str, stats=("sum", "mean", "std", "median", "max", "min"),
                     name: str = "{stat}") -> DataFrame:
     """Per-group statistics placed on every row (aggregate + join: skew-safe partial aggregation)."""
-    fns = {"sum": F.sum, "mean": F.avg, "std": F.stddev_samp, "median": lambda c: F.percentile(c, 0.5),
-           "max": F.max, "min": F.min, "count": F.count}
-    stats_df = df.groupBy(*keys).agg(*[fns[s](col).alias(name.format(stat=s)) for s in stats])
-    return df.join(stats_df, list(keys), "left")
+    fns = {"sum": F.sum, "mean": F.avg, "std": F.stddev_samp, "max": F.max, "min": F.min, "count": F.count}
+    stats_df = df.groupBy(*keys).agg(*[fns[s](col).alias(name.format(stat=s)) for s in stats if s != "median"])
+    if "median" in stats:
+        stats_df = stats_df.join(group_quantiles(df, list(keys), [col], 0.5, name.format(stat="median")), list(keys), "left")
+    return df.join(stats_df, list(keys), "left").select(*df.columns, *[name.format(stat=s) for s in stats])
 
 
 def densify_days(df: DataFrame, keys, date: str) -> DataFrame:

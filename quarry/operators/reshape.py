@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .metrics import prefix_sums
+from .quantiles import prefix_sums
 from .relational import with_one_row
 
 # Shares of empty bins are raised to this, so that the logarithm stays finite.
