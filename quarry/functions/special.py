@@ -1,4 +1,4 @@
-"""The digamma function, as a Spark expression and for small NumPy arrays.
+"""The digamma function for NumPy arrays.
 
 psi(x) = psi(x + 10) - sum_{k<10} 1/(x + k), and for y >= 10 the asymptotic series
 ln y - 1/(2y) - 1/(12y^2) + 1/(120y^4) - 1/(252y^6) + 1/(240y^8) - 1/(132y^10).
@@ -7,28 +7,11 @@ ln y - 1/(2y) - 1/(12y^2) + 1/(120y^4) - 1/(252y^6) + 1/(240y^8) - 1/(132y^10).
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from .stats import col_
 
 _SHIFT = 10
 
 
-def digamma(x) -> Column:
-    x = col_(x).cast("double")
-    shift = F.lit(0.0)
-    for k in range(_SHIFT):
-        shift = shift - F.lit(1.0) / (x + k)
-    y = x + _SHIFT
-    y2 = y * y
-    series = (F.log(y) - F.lit(0.5) / y - F.lit(1.0 / 12) / y2 + F.lit(1.0 / 120) / (y2 * y2)
-              - F.lit(1.0 / 252) / (y2 * y2 * y2) + F.lit(1.0 / 240) / (y2 * y2 * y2 * y2)
-              - F.lit(1.0 / 132) / (y2 * y2 * y2 * y2 * y2))
-    return series + shift
-
-
-def digamma_np(x) -> np.ndarray:
+def digamma(x) -> np.ndarray:
     x = np.asarray(x, dtype=np.float64)
     shift = np.zeros_like(x)
     for k in range(_SHIFT):

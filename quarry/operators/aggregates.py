@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from ..functions.special import digamma, digamma_np
+from ..functions.special import digamma
 from ..functions.stats import kurt_of, safe_div, skew_of
 from ..session import checkpoint_dir
 from .relational import enrich, with_one_row
@@ -95,54 +97,33 @@ def beta_prior_moments(counts: DataFrame, tries: str = "n", successes: str = "s"
                       ((1 + eps - m) * guarded).alias("beta"))
 
 
-def _fixed_point_numpy(n, s, w, iters, eps):
-    alpha, beta = 1.0, 1.0
-    rounds = 0
-    for _ in range(iters):
-        rounds += 1
-        d = np.sum(w * (digamma_np(n + alpha + beta) - digamma_np(alpha + beta)))
-        a_new = alpha * np.sum(w * (digamma_np(s + alpha) - digamma_np(alpha))) / d
-        b_new = beta * np.sum(w * (digamma_np(n - s + beta) - digamma_np(beta))) / d
-        if abs(a_new - alpha) < eps and abs(b_new - beta) < eps:
-            return alpha, beta, rounds
-        alpha, beta = a_new, b_new
-    return alpha, beta, rounds
-
-
 def beta_prior_fixed_point(counts: DataFrame, tries: str = "n", successes: str = "s", iters: int = 1000,
-                           eps: float = 1e-10, local_limit: int = 2_000_000) -> DataFrame:
+                           eps: float = 1e-10) -> DataFrame:
     """Fixed-point maximum-likelihood Beta prior (Minka's iteration), one row: alpha, beta, rounds.
 
-    The per-key counts are first reduced on Spark to a weighted histogram of distinct (n, s) pairs. When that
-    histogram is small (checked, at most ``local_limit`` pairs) the iteration runs on it in NumPy; otherwise
-    each round is one Spark aggregate over the cached histogram.
+    Every sum of a round runs over the tries, the successes or the failures alone, so three histograms of counts hold all that
+    the iteration needs. Different counts add up to no more than all tries; of N tries there are thus at most sqrt(2 N)
+    different counts, which the driver iterates on.
     """
-    spark = counts.sparkSession
-    hist = (counts.groupBy(F.col(tries).cast("double").alias("n"), F.col(successes).cast("double").alias("s"))
-            .agg(F.count(F.lit(1)).cast("double").alias("w")))
-    size = hist.limit(local_limit + 1).count()
-    if size <= local_limit:
-        pdf = hist.toPandas()
-        alpha, beta, rounds = _fixed_point_numpy(pdf["n"].to_numpy(), pdf["s"].to_numpy(), pdf["w"].to_numpy(),
-                                                 iters, eps)
-    else:
-        hist = hist.persist()
-        alpha, beta, rounds = 1.0, 1.0, 0
-        for _ in range(iters):
-            rounds += 1
-            a, b = F.lit(alpha), F.lit(beta)
-            row = hist.agg(
-                F.sum(F.col("w") * (digamma(F.col("n") + a + b) - digamma(a + b))).alias("d"),
-                F.sum(F.col("w") * (digamma(F.col("s") + a) - digamma(a))).alias("na"),
-                F.sum(F.col("w") * (digamma(F.col("n") - F.col("s") + b) - digamma(b))).alias("nb")).first()
-            a_new, b_new = alpha * row["na"] / row["d"], beta * row["nb"] / row["d"]
-            if abs(a_new - alpha) < eps and abs(b_new - beta) < eps:
-                break
-            alpha, beta = a_new, b_new
-        hist.unpersist()
+    n, s = (F.col(c).cast("long") for c in (tries, successes))
+    parts = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), x.alias("x")) for kind, x in (("n", n), ("s", s), ("f", n - s))]))
+    hist = counts.select(parts.alias("_p")).select("_p.*").groupBy("kind", "x").agg(F.count(F.lit(1)).alias("w")).toPandas()
+
+    def total(kind: str, prior: float) -> float:
+        part = hist[hist["kind"] == kind]
+        return float(np.sum(part["w"].to_numpy() * (digamma(part["x"].to_numpy() + prior) - digamma(prior))))
+
+    alpha, beta, rounds = 1.0, 1.0, 0
+    while rounds < iters:
+        rounds += 1
+        d = total("n", alpha + beta)
+        after = alpha * total("s", alpha) / d, beta * total("f", beta) / d
+        if abs(after[0] - alpha) < eps and abs(after[1] - beta) < eps:
+            break
+        alpha, beta = after
     schema = StructType([StructField("alpha", DoubleType()), StructField("beta", DoubleType()),
                          StructField("rounds", IntegerType())])
-    return spark.createDataFrame([(float(alpha), float(beta), int(rounds))], schema)
+    return counts.sparkSession.createDataFrame([(alpha, beta, rounds)], schema)
 
 
 def smoothed_rate(df: DataFrame, counts: DataFrame, prior: DataFrame, key, name: str = "rate",
@@ -224,18 +205,19 @@ def hierarchy_rollup(own: DataFrame, edges: DataFrame, node: str = "node", paren
     depth = depth.checkpoint()
     max_level = depth.agg(F.max("depth")).first()[0] or 0
     nodes_by = own.select(F.col(node).alias("n"), *by, F.col(value).alias("v")).checkpoint()
-    computed = None
+    levels = []
     for level in range(max_level, -1, -1):
         level_nodes = depth.filter(F.col("depth") == level).select("n")
         own_l = nodes_by.join(level_nodes, "n", "left_semi")
-        if computed is None:
+        if not levels:
             result_l = own_l.filter(F.col("v").isNotNull())
         else:
-            kids = (computed.join(e, "n").filter(F.col("v").isNotNull())
+            # The children of a level are exactly the level below it.
+            kids = (levels[-1].join(e, "n").filter(F.col("v").isNotNull())
                     .groupBy(F.col("p").alias("n"), *by).agg(F.sum("v").alias("kid_sum")))
             kids = kids.join(level_nodes, "n", "left_semi")
             result_l = (own_l.join(kids, ["n", *by], "full")
                         .select("n", *by, F.coalesce(F.col("v"), F.col("kid_sum")).alias("v"))
                         .filter(F.col("v").isNotNull()))
-        computed = (result_l if computed is None else computed.unionByName(result_l)).checkpoint()
-    return computed.select(F.col("n").alias(node), *by, F.col("v").alias(value))
+        levels.append(result_l.checkpoint())
+    return reduce(DataFrame.unionByName, levels).select(F.col("n").alias(node), *by, F.col("v").alias(value))

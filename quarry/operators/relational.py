@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
-# Rows with more copies than this are expanded in chunks spread over many tasks.
+# A task expands a row into at most so many copies at a time.
 COPY_CHUNK = 1_000_000
 
 
@@ -61,21 +61,14 @@ def expand_copies(df: DataFrame, count_col: str = "_copies", index_col: str | No
                   chunk: int = COPY_CHUNK) -> DataFrame:
     """Inverse of :func:`collapse_copies`: repeat each row ``count_col`` times.
 
-    Rows whose multiplicity exceeds ``chunk`` are first cut into chunks that are redistributed, so one
-    very frequent row does not make a single task emit all its copies.
+    Every row is first cut into chunks of at most ``chunk`` copies, which are dealt out anew, so one very frequent row
+    does not make a single task emit all its copies.
     """
     idx = index_col or "_copy_index"
-    small = df.filter(F.col(count_col) <= chunk)
-    big = df.filter(F.col(count_col) > chunk)
-    small = small.withColumn(idx, F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int"))))
-    big = (big.withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((F.col(count_col) - 1) / chunk)
-                                                           .cast("int"))))
-           .repartition("_chunk", *[c for c in df.columns if c != count_col][:3])
-           .withColumn(idx, F.explode(F.sequence(
-               F.col("_chunk") * chunk + 1,
-               F.least(F.col(count_col), (F.col("_chunk") + 1) * chunk).cast("int"))))
-           .drop("_chunk"))
-    out = small.unionByName(big)
+    pieces = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count_col) - 1) / chunk))))
+    dealt = pieces.repartition("_chunk", *[c for c in df.columns if c != count_col][:3])
+    out = dealt.withColumn(idx, F.explode(F.sequence(
+        F.col("_chunk") * chunk + 1, F.least(F.col(count_col), (F.col("_chunk") + 1) * chunk)))).drop("_chunk")
     if index_col is None:
         out = out.drop(idx)
     return out.drop(count_col)

@@ -268,13 +268,8 @@ SELECT *, label IS NOT NULL AS is_train FROM ad_clicks
 """
 
 
-def fitted_levels(df: DataFrame, col: str, max_levels: int = 1000) -> list:
-    """Distinct non-null values of a categorical column, refused above ``max_levels`` (checked bound)."""
-    values = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_levels + 1)
-              .collect()]
-    if len(values) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels; use a hashed encoder")
-    return sorted(values)
+# The kinds of connection a click can have; 0 means unknown.
+CONNECTION_TYPES = range(5)
 
 
 def label_encode(df: DataFrame, cols, name: str) -> DataFrame:
@@ -290,7 +285,7 @@ def categorical_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     df = clicks(spark, data_dir).select("clickTime", "userID", "appID", "positionID", "connectionType")
     df = label_encode(df, ["connectionType"], "conn_code")
     df = label_encode(df, ["appID", "positionID"], "app_position_code")
-    df = one_hot(df, "connectionType", fitted_levels(df, "connectionType"), prefix="conn")
+    df = one_hot(df, "connectionType", CONNECTION_TYPES, prefix="conn")
     return df.select("clickTime", "userID", "appID", "positionID", "connectionType", "conn_code",
                      "app_position_code", *[c for c in df.columns if c.startswith("conn_") and c != "conn_code"])
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.relational import with_one_row
-from ..sources.tables import read_table, write_parquet
+from ..sources.tables import output_folder, read_table, write_new
 from . import demand as dm
 from . import meters as me
 from . import weather as wx
@@ -64,9 +64,7 @@ def temperature_forecast(clean: DataFrame, cutoff: str, hours: int) -> DataFrame
 def station_temperature_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly temperature of every station for all of December 2021 (744 hours per station)."""
     out = temperature_forecast(wx.clean_weather(spark, data_dir), "2021-12-01 00:00:00", 744)
-    if out_dir:
-        write_parquet(out, f"{out_dir}/temperature_forecast")
-    return out
+    return write_new(out, f"{output_folder(spark, out_dir, 'temperature')}/temperature_forecast")
 
 
 def temperature_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2021-10-31 00:00:00",
@@ -146,9 +144,7 @@ def monthly_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | N
     """Units per product for January to March 2022; the method is picked by rolling-origin validation."""
     daily = dm.demand(spark, data_dir)
     out = demand_forecast(daily, "2022-01-01", ["2021-07-01", "2021-08-01", "2021-09-01", "2021-10-01"])
-    if out_dir:
-        write_parquet(out, f"{out_dir}/demand_forecast")
-    return out
+    return write_new(out, f"{output_folder(spark, out_dir, 'demand')}/demand_forecast")
 
 
 def demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,11 +187,10 @@ def meter_area_forecast_rollup(spark: SparkSession, data_dir: str, out_dir: str
     fc = meter_forecast(values, ms, "2022-04-18")
     nodes = read_table(spark, data_dir, "logic_nodes")
     out = me.node_rollup(fc, me.first_links(spark, data_dir), nodes, fc.select("date").distinct())
-    if out_dir:
-        write_parquet(out, f"{out_dir}/area_forecast")
-        wide = out.groupBy("c_logic_id").pivot("date").agg(F.first("value"))
-        write_parquet(wide.toDF(*[c if c == "c_logic_id" else "d_" + c.replace("-", "_") for c in wide.columns]),
-                      f"{out_dir}/area_forecast_wide")
+    folder = output_folder(spark, out_dir, "area-forecast")
+    out = write_new(out, f"{folder}/area_forecast")
+    wide = out.groupBy("c_logic_id").pivot("date").agg(F.first("value"))
+    write_new(wide.toDF(*[c if c == "c_logic_id" else "d_" + c.replace("-", "_") for c in wide.columns]), f"{folder}/area_forecast_wide")
     return out
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.stats import adjusted_skew, corrected_kurt
 from ..operators import clean as cl
 from ..sources.schemas import MOTOR_SENSORS
-from ..sources.tables import read_table, write_parquet
+from ..sources.tables import output_folder, read_table, write_new
 
 WINDOWS = (3, 6, 12, 24)
 ANCHORS = (13, 25)
@@ -211,12 +211,10 @@ def regression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motor_linear_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ordinary least squares of rotor temperature on the sensors (normal equations, aggregated on Spark)."""
-    from ..operators.models import coefficient_table, fit_linear
+    from ..operators.models import coefficient_table, fit_linear, predict_linear
     rows = regression_rows(spark, data_dir)
     model = fit_linear(rows, MOTOR_SENSORS, "pm")
-    if out_dir:
-        from ..operators.models import predict_linear
-        write_parquet(predict_linear(model, rows, MOTOR_SENSORS, "pm"), f"{out_dir}/motor_ols_predictions")
+    write_new(predict_linear(model, rows, MOTOR_SENSORS, "pm"), f"{output_folder(spark, out_dir, 'motor-fit')}/motor_ols_predictions")
     return coefficient_table(spark, model, MOTOR_SENSORS)
 
 

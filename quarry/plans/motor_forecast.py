@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import panel as pn
 from ..session import checkpoint_dir
+from ..sources.tables import output_folder, write_new
 from . import motor as mt
 
 HISTORY = 24
@@ -120,14 +121,15 @@ def with_fallback(pred: DataFrame, df: DataFrame, series: DataFrame) -> DataFram
                     F.coalesce("pm", "_last", "_mean", F.lit(0.0)).alias("pm"))
 
 
-def motor_temperature_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rotor temperature for the next 12 steps of every series whose future is unknown (direct models)."""
+def motor_temperature_horizon_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rotor temperature for the next 12 steps of every series whose future is unknown (direct models). Written to ``out_dir``,
+    by default a fresh folder below the shared one."""
     df = mt.motor(spark, data_dir)
     hist = with_histories(df).persist()
     models = fit_direct(training_rows(hist, known_series(df)))
     targets = series_to_forecast(df)
     pred = predict_direct(models, anchor_rows(hist, targets))
-    return with_fallback(pred, df, targets)
+    return write_new(with_fallback(pred, df, targets), f"{output_folder(spark, out_dir, 'motor-forecast')}/forecasts")
 
 
 def horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,51 +223,82 @@ def motor_anchor_dataset(spark: SparkSession, data_dir: str, valid_anchor: int =
     return out.withColumn("split", split)
 
 
-ARIMA_SCHEMA = "product_id long, step int, forecast double, p int, d int, aic double"
-
-
-def _arima_series(pdf: pd.DataFrame, horizon: int, max_p: int, max_d: int) -> pd.DataFrame:
-    """ARIMA(p, d, 0) chosen by AIC, fitted by least squares on the differenced series; forecasts are
-    integrated back."""
-    pid = int(pdf["product_id"].iloc[0])
+ARIMA_SCHEMA = "product_id long, step int, forecast double, p int, d int, q int, aic double"
+
+
+def _residuals(z: np.ndarray, order: int) -> np.ndarray:
+    """One-step errors of a long autoregression; 0 where it has too little history."""
+    x = np.column_stack([np.ones(len(z) - order)] + [z[order - k:len(z) - k] for k in range(1, order + 1)])
+    return np.concatenate([np.zeros(order), z[order:] - x @ np.linalg.lstsq(x, z[order:], rcond=None)[0]])
+
+
+def _design(z: np.ndarray, e: np.ndarray, p: int, q: int, first: int, last: int) -> np.ndarray:
+    """Rows ``first`` to ``last`` of 1, the ``p`` values and the ``q`` errors before each."""
+    return np.column_stack([np.ones(last - first)] + [z[first - k:last - k] for k in range(1, p + 1)]
+                           + [e[first - k:last - k] for k in range(1, q + 1)])
+
+
+class Arima:
+    """ARIMA(p, d, q) by two-stage least squares: a long autoregression yields the errors, on which the second stage regresses
+    next to the past values."""
+
+    def __init__(self, y: np.ndarray, max_p: int = 6, max_d: int = 2, max_q: int = 6):
+        """Choose the order by AIC. All orders are judged on the same steps, and by errors of ``y`` itself: differencing leaves
+        one-step errors as they are."""
+        n = len(y)
+        self.long = max(1, min(12, n // 6))
+        most = min(max(max_p, max_q), n // 12)
+        first = max_d + self.long + most
+        self.order, self.aic = (0, 0, 0), np.inf
+        for d in range(max_d + 1):
+            z = np.concatenate([np.zeros(d), np.diff(y, n=d)])
+            e = np.concatenate([np.zeros(d), _residuals(z[d:], self.long)])
+            for p in range(min(max_p, most) + 1):
+                for q in range(min(max_q, most) + 1):
+                    x = _design(z, e, p, q, first, n)
+                    left = ((z[first:] - x @ np.linalg.lstsq(x, z[first:], rcond=None)[0]) ** 2).sum()
+                    aic = (n - first) * np.log(max(left / (n - first), 1e-12)) + 2 * (p + q + 2)
+                    if aic < self.aic - 1e-9:
+                        self.order, self.aic = (p, d, q), aic
+
+    def fit(self, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Coefficients of the chosen order on ``y``, with the differenced values and their errors."""
+        p, d, q = self.order
+        z = np.diff(y, n=d)
+        e, first = _residuals(z, self.long), self.long + max(p, q)
+        return np.linalg.lstsq(_design(z, e, p, q, first, len(z)), z[first:], rcond=None)[0], z, e
+
+    def forecast(self, y: np.ndarray, horizon: int, refit: bool = False) -> np.ndarray:
+        """The next values. With ``refit`` the coefficients are fitted anew after every step, its forecast included."""
+        p, d, q = self.order
+        weights, z, e = self.fit(y)
+        for _ in range(horizon):
+            step = _design(np.append(z, 0), np.append(e, 0), p, q, len(z), len(z) + 1) @ weights
+            # Undo the differences: the next value is the forecast plus the last value at every level.
+            y = np.append(y, step[0] + sum(np.diff(y, n=k)[-1] for k in range(d)))
+            if refit:
+                weights, z, e = self.fit(y)
+            else:
+                z, e = np.append(z, step), np.append(e, 0.0)
+        return y[-horizon:]
+
+
+def _arima_series(pdf: pd.DataFrame, horizon: int, max_p: int, max_d: int, max_q: int, refit: bool) -> pd.DataFrame:
     y = pdf.sort_values("date")["label"].to_numpy(dtype=float)
-    best = None
-    for d in range(max_d + 1):
-        z = np.diff(y, n=d) if d else y
-        for p in range(max_p + 1):
-            n = len(z) - p
-            if n <= p + 2:
-                continue
-            x = np.column_stack([np.ones(n)] + [z[p - k - 1:len(z) - k - 1] for k in range(p)])
-            t = z[p:]
-            beta, *_ = np.linalg.lstsq(x, t, rcond=None)
-            rss = float(((t - x @ beta) ** 2).sum())
-            aic = n * np.log(max(rss / n, 1e-12)) + 2 * (p + 1)
-            if best is None or aic < best[0]:
-                best = (aic, p, d, beta)
-    if best is None:
-        f = np.repeat(y[-1] if len(y) else 0.0, horizon)
-        return pd.DataFrame({"product_id": pid, "step": range(1, horizon + 1), "forecast": f, "p": 0, "d": 0, "aic": np.nan})
-    aic, p, d, beta = best
-    z = list(np.diff(y, n=d) if d else y)
-    fz = []
-    for _ in range(horizon):
-        nxt = beta[0] + sum(beta[k + 1] * z[-(k + 1)] for k in range(p))
-        z.append(nxt)
-        fz.append(nxt)
-    f = np.array(fz)
-    if d:
-        levels = [y]
-        for _ in range(d - 1):
-            levels.append(np.diff(levels[-1]))
-        for k in range(d, 0, -1):
-            f = levels[k - 1][-1] + np.cumsum(f)
-    return pd.DataFrame({"product_id": pid, "step": range(1, horizon + 1), "forecast": f, "p": p, "d": d, "aic": aic})
-
-
-def arima_forecast(spark: SparkSession, data_dir: str, horizon: int = 12, max_p: int = 6, max_d: int = 2) -> DataFrame:
-    """Per product, ARIMA(p, d, 0) with the order chosen by AIC on the densified daily demand, 12 steps ahead.
-    Each product is one grouped ``applyInPandas`` call holding only that product's days."""
+    if len(y) < 24:  # too short for any order
+        forecast, order, aic = np.repeat(y[-1] if len(y) else 0.0, horizon), (0, 0, 0), np.nan
+    else:
+        model = Arima(y, max_p, max_d, max_q)
+        forecast, order, aic = model.forecast(y, horizon, refit), model.order, model.aic
+    return pd.DataFrame({"product_id": int(pdf["product_id"].iloc[0]), "step": range(1, horizon + 1), "forecast": forecast,
+                         **dict(zip("pdq", order)), "aic": aic})
+
+
+def arima_forecast(spark: SparkSession, data_dir: str, horizon: int = 12, max_p: int = 6, max_d: int = 2, max_q: int = 6,
+                   refit: bool = False) -> DataFrame:
+    """Per product, ARIMA with the order chosen by AIC on the densified daily demand, 12 steps ahead, optionally refitted after
+    each. Each product is one grouped ``applyInPandas`` call holding only that product's days."""
     from . import demand as dm
     daily = dm.demand_densify(spark, data_dir).select("product_id", "date", "label")
-    return daily.groupBy("product_id").applyInPandas(lambda pdf: _arima_series(pdf, horizon, max_p, max_d), ARIMA_SCHEMA)
+    return daily.groupBy("product_id").applyInPandas(
+        lambda pdf: _arima_series(pdf, horizon, max_p, max_d, max_q, refit), ARIMA_SCHEMA)

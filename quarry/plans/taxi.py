@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from ..functions.calendar import is_off_day
 from ..functions.geo import GEOHASH_ALPHABET
 from ..operators import geo
-from ..sources.tables import read_table, write_parquet
+from ..sources.tables import output_folder, read_table, write_new
 
 GPS_COLS = ["CARNO", "GPS_TIME", "LATITUDE", "LONGITUDE", "GPS_SPEED"]
 
@@ -34,12 +34,11 @@ def trace_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taxi_trace_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Valid, distinct pings; with ``out_dir`` the clean table and the drop counts are written as Parquet."""
-    clean = clean_trace(spark, data_dir).select(*GPS_COLS)
-    if out_dir:
-        write_parquet(clean, f"{out_dir}/taxi_trace_clean")
-        write_parquet(trace_cleaning_report(spark, data_dir), f"{out_dir}/taxi_trace_report")
-    return clean
+    """Valid, distinct pings. They and the drop counts are written as Parquet to ``out_dir``, by default a fresh folder below
+    the shared one."""
+    folder = output_folder(spark, out_dir, "taxi-cleaning")
+    write_new(trace_cleaning_report(spark, data_dir), f"{folder}/taxi_trace_report")
+    return write_new(clean_trace(spark, data_dir).select(*GPS_COLS), f"{folder}/taxi_trace_clean")
 
 
 TAXI_TRACE_CLEANING_SQL = """

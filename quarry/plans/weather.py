@@ -17,7 +17,7 @@ from ..operators.aggregates import multi_grain_stats
 from ..operators.feature_search import feature_table, rate_features
 from ..operators.relational import dense_index
 from ..sources.schemas import WEATHER_MEASURES
-from ..sources.tables import output_folder, read_table, write_new, write_parquet
+from ..sources.tables import output_folder, read_table, write_new
 
 SENTINELS = (999999.0, 32766.0)  # codes the stations send for "no measurement"
 
@@ -48,14 +48,13 @@ def rejected_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_ingest_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean hourly weather. With ``out_dir`` it also writes the clean table partitioned by year and month
-    and the rejected rows beside it."""
+    """Clean hourly weather. It is written partitioned by year and month, with the rejected rows beside it, to ``out_dir``, by
+    default a fresh folder below the shared one."""
+    folder = output_folder(spark, out_dir, "weather-clean")
     clean = clean_weather(spark, data_dir)
-    if out_dir:
-        write_parquet(clean.withColumn("year", F.year("time")).withColumn("month", F.month("time")),
-                      f"{out_dir}/weather_clean", partition_by=["year", "month"])
-        write_parquet(rejected_weather(spark, data_dir), f"{out_dir}/weather_rejected")
-    return clean
+    dated = clean.withColumns({"year": F.year("time"), "month": F.month("time")})
+    write_new(rejected_weather(spark, data_dir), f"{folder}/weather_rejected")
+    return write_new(dated, f"{folder}/weather_clean", ["year", "month"]).select(*clean.columns)
 
 
 _CLEAN_CTE = """
@@ -250,14 +249,12 @@ def preprocess_chain(clean: DataFrame):
 
 
 def weather_preprocess_chain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole cleaning stage on clean weather; with ``out_dir`` it writes the train and test tables and the
-    label statistics used to map predictions back."""
+    """The whole cleaning stage on clean weather. The train and test tables and the label statistics used to map predictions
+    back are written to ``out_dir``, by default a fresh folder below the shared one."""
+    folder = output_folder(spark, out_dir, "weather-preprocessed")
     out, label_stats = preprocess_chain(clean_weather(spark, data_dir))
-    if out_dir:
-        write_parquet(out.filter("is_train"), f"{out_dir}/train")
-        write_parquet(out.filter("NOT is_train"), f"{out_dir}/test")
-        write_parquet(label_stats, f"{out_dir}/label_stats")
-    return out
+    write_new(label_stats, f"{folder}/label_stats")
+    return write_new(out.filter("is_train"), f"{folder}/train").unionByName(write_new(out.filter("NOT is_train"), f"{folder}/test"))
 
 
 WEATHER_PREPROCESS_CHAIN_SQL = "WITH " + _CLEAN_CTE + """,

@@ -7,6 +7,7 @@ import os
 import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -80,34 +81,28 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite")
     df.write.mode(mode).option("header", True).option("sep", sep).option("timestampNTZFormat", CSV_TIME).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """``out_dir``, or a fresh folder for this run of ``job`` below the shared checkpoint folder."""
     return out_dir or scratch_path(spark, f"{job}-{uuid.uuid4().hex}")
 
 
-def write_new(df: DataFrame, path: str) -> DataFrame:
+def write_new(df: DataFrame, path: str, partition_by=()) -> DataFrame:
     """Write ``df`` to a folder that doesn't exist yet and read it back."""
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, path: str, reuse: bool = True, partition_by=None) -> DataFrame:
-    """Write a prepared table once and read it back; later runs reuse the saved copy when ``reuse``.
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """A prepared table, written to ``path`` once and read back; later calls reuse the saved copy.
 
     Reading back cuts the lineage, so a long chain of stages is not recomputed after a lost executor.
     """
-    spark = df.sparkSession
-    if reuse and os.path.exists(path) and os.path.exists(os.path.join(path, "_SUCCESS")):
-        return spark.read.parquet(path)
-    write_parquet(df, path, partition_by=partition_by)
-    return spark.read.parquet(path)
+    try:
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return write_new(df, path)
 
 
 def date_range(spark: SparkSession, start: str, end: str, step: int = 1, fmt: str = "yyyy/MM/dd") -> DataFrame:

@@ -26,3 +26,9 @@ def test_written_files_read_back(spark, tmp_path):
     st.write_csv(frame, str(tmp_path / "out"), sep=";")
     got = st.read_csv(spark, str(tmp_path / "out"), SCHEMA, sep=";").drop("_source_file")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_prepared_table_is_written_once(spark, tmp_path):
+    path = str(tmp_path / "kept")
+    assert st.materialize(spark.range(3), path).count() == 3
+    assert st.materialize(spark.range(5), path).count() == 3
