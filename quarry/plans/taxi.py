@@ -191,3 +191,30 @@ def gradient_descent_fit(df: DataFrame, x: str, y: str, lr: float = 1e-4, epochs
 def gradient_descent_line_fit(spark: SparkSession, data_dir: str, lr: float = 1e-4, epochs: int = 50) -> DataFrame:
     """Line fit of empty mileage on paid mileage by full-batch gradient descent."""
     return gradient_descent_fit(read_table(spark, data_dir, "taxi_orders"), "PASS_MILE", "NOPASS_MILE", lr, epochs)
+
+
+def taxi_operating_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When taxis start and how long they run, per kind of day.
+
+    A car's day begins and ends with its first and last ping in motion. Means are taken over the cars of a day, then over the
+    days. A day that the calendar lists is a holiday or, if it says so, a working day; other weekends are free."""
+    moving = read_table(spark, data_dir, "taxi_gps").filter(
+        (F.col("LATITUDE") != 0) & (F.col("LONGITUDE") != 0) & (F.col("GPS_SPEED") > 0) & ~F.isnan("GPS_SPEED"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("day").cast("timestamp_ntz"), F.col("GPS_TIME")) / 3.6e9
+    cars = moving.withColumn("day", F.to_date("GPS_TIME")).withColumn("_h", hours).groupBy("day", "CARNO").agg(
+        F.min("_h").alias("start"), (F.max("_h") - F.min("_h")).alias("run"))
+    daily = cars.groupBy("day").agg(F.count(F.lit(1)).alias("cars"), F.avg("start").alias("start"), F.avg("run").alias("run"))
+    listed = read_table(spark, data_dir, "holidays").select("day", "is_off")
+    kind = F.when(F.col("is_off") == 1, "holiday").when(F.col("is_off").isNull() & (F.weekday("day") >= 5), "weekend").otherwise("working")
+    return daily.join(listed, "day", "left").groupBy(kind.alias("day_type")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("cars").alias("cars"), F.avg("start").alias("start_hour"), F.avg("run").alias("run_hours"))
+
+
+TAXI_OPERATING_HOURS_SQL = """
+WITH c AS (SELECT CAST(GPS_TIME AS DATE) AS day, CARNO, min(epoch_us(GPS_TIME)) AS a, max(epoch_us(GPS_TIME)) AS b FROM taxi_gps
+           WHERE LATITUDE <> 0 AND LONGITUDE <> 0 AND GPS_SPEED > 0 AND NOT isnan(GPS_SPEED) GROUP BY ALL),
+d AS (SELECT day, count(*) AS cars, avg((a - epoch_us(CAST(day AS TIMESTAMP))) / 3.6e9) AS start, avg((b - a) / 3.6e9) AS run FROM c GROUP BY ALL)
+SELECT CASE WHEN is_off = 1 THEN 'holiday' WHEN is_off IS NULL AND isodow(day) > 5 THEN 'weekend' ELSE 'working' END AS day_type,
+       count(*) AS days, avg(cars) AS cars, avg(start) AS start_hour, avg(run) AS run_hours
+FROM d LEFT JOIN holidays USING (day) GROUP BY ALL
+"""
