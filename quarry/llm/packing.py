@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,19 +20,19 @@ from .words import PieceCache, load_tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHE_PIECES = 500_000
-_caches: dict[tuple[str, int], PieceCache] = {}
+_tokenizers: dict = {}
 
 
 def _ids(path: str, cache_pieces: int) -> PieceCache:
-    """Ids of words as little-endian 32-bit bytes; the cache lasts from one task of a worker to the next."""
-    if (path, cache_pieces) not in _caches:
-        tokenizer = load_tokenizer(path)
+    """Ids of words as little-endian 32-bit bytes. The tokenizer lasts from one task of a worker to the next; the words
+    don't, as idle workers would hold on to their memory."""
+    if path not in _tokenizers:
+        _tokenizers[path] = load_tokenizer(path)
 
-        def encode(pieces: list[str]) -> Iterator[bytes]:
-            return (array("I", e.ids).tobytes() for e in
-                    tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
-        _caches[path, cache_pieces] = PieceCache(encode, cache_pieces)
-    return _caches[path, cache_pieces]
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        return (array("I", e.ids).tobytes() for e in
+                _tokenizers[path].encode_batch_fast(pieces, add_special_tokens=False))
+    return PieceCache(encode, cache_pieces)
 
 
 def encode_document(text: str | None, cache: PieceCache, end_id: int) -> bytes:
@@ -175,20 +176,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end
         counts[row["length"]] = row["n"]
     slots = _slots(plan_windows(counts, window)) if counts.any() else (np.zeros(0, np.int64),) * 3
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(key: pd.Series) -> pd.DataFrame:
         keys, sequences, offsets = slots
-        for batch in batches:
-            cols = {n: batch.column(n) for n in batch.schema.names}
-            key = (cols["length"].to_numpy() << 44) + cols["nth"].to_numpy() + cols["before"].to_numpy()
-            slot = np.searchsorted(keys, key, "right") - 1
-            cols["sequence_id"] = pa.array(sequences[slot] + key - keys[slot])
-            cols["offset"] = pa.array(offsets[slot])
-            yield pa.RecordBatch.from_arrays([cols[n] for n in names], names)
-
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * keep_ids
-    kinds = dict(pieces.dtypes)
-    numbered = pieces.join(before.drop("n"), ["length", "part"])
-    return numbered.mapInArrow(place, ", ".join(f"{n} {kinds.get(n, 'bigint')}" for n in names))
+        slot = np.searchsorted(keys, key, "right") - 1
+        return pd.DataFrame({"sequence_id": sequences[slot] + key - keys[slot], "offset": offsets[slot]})
+
+    # Only the numbers of a piece go through Python; its ids stay where they are.
+    numbered = pieces.join(before.drop("n"), ["length", "part"]).withColumn(
+        "slot", place(F.shiftleft("length", 44) + F.col("nth") + F.col("before")))
+    return numbered.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "slot.sequence_id", "slot.offset",
+                           *["ids"] * keep_ids)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
