@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import panel as pn
+from ..operators.panel_features import panel_features
 from ..operators.splits import rolling_origin_folds as _rolling_origin
 from ..sources.tables import read_table
 
@@ -116,6 +117,14 @@ SELECT product_id, date, label, pct_1, pct_7,
 FROM p WINDOW w AS (PARTITION BY product_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
+
+def demand_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand with 245 features of each product's recent days: lags, rolling statistics, and statistics of the
+    relative changes over 1 to 14 rows. Rolling statistics end a row earlier; changes include the row's own demand."""
+    return panel_features(demand(spark, data_dir).select("product_id", "date", "label"), ["product_id"], ["date", "label"],
+                          ["label"])
+
+
 DEFAULT_CUTOFFS = ("2021-10-01", "2021-11-01", "2021-12-01")
 
 
