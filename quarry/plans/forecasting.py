@@ -9,6 +9,7 @@ forecast the task names.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -83,65 +84,56 @@ def temperature_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2021
 
 # ---------------------------------------------------------------- monthly product demand
 
-CANDIDATES = ("last", "mean2", "mean3", "mean6", "seasonal", "blend", "seasonal_adj")
+# Weights of the same month a year earlier, the rest being that of the last month; validation picks one.
+SEASONAL_SHARES = (0.0, 1 / 3, 0.5, 2 / 3, 1.0)
 
 
 def _month(s: str):
     return F.lit(s).cast("date")
 
 
-def monthly_candidates(dense: DataFrame, origin: str, horizons: int = 3) -> DataFrame:
-    """Per product and horizon 1..h, the candidate forecasts made at ``origin`` (first forecast month)."""
+def monthly_bases(dense: DataFrame, origin: str, horizons: int = 3) -> DataFrame:
+    """What forecasts made at ``origin`` (the first forecast month) build on. Per product and ``horizon``: ``month``, the
+    ``last`` month's units, and the ``seasonal`` ones of the same month a year earlier, or else the mean of the last three
+    months. Both are at least 0."""
     o = _month(origin)
-    past = dense.filter(F.col("month") < o)
     lag = F.months_between(o, F.col("month")).cast("int")  # 1 = the month before the origin
-    stats = past.groupBy("product_id").agg(
-        F.max(F.when(lag == 1, F.col("units"))).alias("last"),
-        F.avg(F.when(lag <= 2, F.col("units"))).alias("mean2"),
-        F.avg(F.when(lag <= 3, F.col("units"))).alias("mean3"),
-        F.avg(F.when(lag <= 6, F.col("units"))).alias("mean6"),
-        F.sum(F.when(lag <= 3, F.col("units"))).alias("_r3"), F.sum(F.when((lag > 12) & (lag <= 15), F.col("units"))).alias("_r3ly"),
-        F.max(F.when(lag == 12, F.col("units"))).alias("_s1"), F.max(F.when(lag == 11, F.col("units"))).alias("_s2"),
-        F.max(F.when(lag == 10, F.col("units"))).alias("_s3"))
-    rows = stats.select("product_id", F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"_s{h}").alias("_seas"))
-                                                          for h in range(1, horizons + 1)])).alias("_h"), "last", "mean2", "mean3", "mean6", "_r3", "_r3ly")
-    rows = rows.select("product_id", "_h.horizon", "last", "mean2", "mean3", "mean6", "_h._seas", "_r3", "_r3ly")
-    return rows.select("product_id", "horizon", F.add_months(o, F.col("horizon") - 1).alias("month"),
-                       *[F.greatest(F.coalesce(F.col(c), F.lit(0.0)), F.lit(0.0)).alias(c) for c in ("last", "mean2", "mean3", "mean6")],
-                       F.greatest(F.coalesce("_seas", "mean3", F.lit(0.0)), F.lit(0.0)).alias("seasonal"), "_r3", "_r3ly").withColumn(
-        "blend", (F.col("mean3") + F.col("seasonal") + F.col("mean6")) / 3).withColumn(
-        "seasonal_adj", F.col("seasonal") * F.least(F.greatest(F.coalesce(F.try_divide("_r3", "_r3ly"), F.lit(1.0)),
-                                                                 F.lit(0.5)), F.lit(2.0))).drop("_r3", "_r3ly")
-
-
-def choose_method(dense: DataFrame, origins) -> str:
-    """Rolling-origin selection: the candidate with the best mean horizon accuracy over the origins."""
-    scores = {m: [] for m in CANDIDATES}
-    for origin in origins:
-        cand = monthly_candidates(dense, origin).join(dense.select("product_id", "month", F.col("units").alias("y")),
-                                                     ["product_id", "month"], "left").fillna(0.0, ["y"])
-        acc = cand.groupBy("horizon").agg(
-            F.sum("y").alias("_sy"), *[F.sum(F.abs(F.col(m) - F.col("y"))).alias(f"_e_{m}") for m in CANDIDATES]).collect()
-        for m in CANDIDATES:
-            vals = [1 - r[f"_e_{m}"] / r["_sy"] for r in acc if r["_sy"]]
-            if vals:
-                scores[m].append(float(np.mean(vals)))
-    return max(CANDIDATES, key=lambda m: (np.mean(scores[m]) if scores[m] else -np.inf))
-
-
-def demand_forecast(daily: DataFrame, origin: str, validation_origins, method: str = "seasonal") -> DataFrame:
-    """Forecast the three months from ``origin``. The default is the same month a year earlier (three-month
-    mean when that month predates the product); ``method='auto'`` picks a candidate by rolling-origin
-    validation over ``validation_origins``."""
+    year_ago = F.array(*[F.max(F.when(lag == 13 - h, F.col("units"))) for h in range(1, horizons + 1)])
+    stats = dense.filter(F.col("month") < o).groupBy("product_id").agg(
+        F.max(F.when(lag == 1, F.col("units"))).alias("last"), F.avg(F.when(lag <= 3, F.col("units"))).alias("recent"),
+        year_ago.alias("year_ago"))
+    rows = stats.select("product_id", "last", "recent", F.posexplode("year_ago").alias("step", "seasonal"))
+    return rows.select("product_id", (F.col("step") + 1).alias("horizon"), F.add_months(o, F.col("step")).alias("month"),
+                       F.greatest(F.coalesce("last", F.lit(0.0)), F.lit(0.0)).alias("last"),
+                       F.greatest(F.coalesce("seasonal", "recent", F.lit(0.0)), F.lit(0.0)).alias("seasonal"))
+
+
+def _mixed(share: float):
+    return share * F.col("seasonal") + (1 - share) * F.col("last")
+
+
+def choose_share(dense: DataFrame, origins) -> float:
+    """Rolling-origin validation: the seasonal share with the best mean accuracy over origins and horizons."""
+    actual = dense.select("product_id", "month", F.col("units").alias("y"))
+    tried = reduce(DataFrame.unionByName, [monthly_bases(dense, o).withColumn("origin", F.lit(o)) for o in origins])
+    rows = tried.join(actual, ["product_id", "month"], "left").fillna(0.0, ["y"])
+    errors = [F.sum(F.abs(_mixed(s) - F.col("y"))) for s in SEASONAL_SHARES]
+    found = rows.groupBy("origin", "horizon").agg(F.sum("y").alias("y"), F.array(*errors).alias("errors")).filter("y > 0").collect()
+    if not found:
+        return 1.0
+    return SEASONAL_SHARES[int(np.argmin(np.mean([np.array(r["errors"]) / r["y"] for r in found], axis=0)))]
+
+
+def demand_forecast(daily: DataFrame, origin: str, validation_origins) -> DataFrame:
+    """Forecast the three months from ``origin`` as a mean of the last month and the same month a year earlier, with the
+    weights that did best at ``validation_origins``. Only days before ``origin`` count."""
     dense = dm.dense_monthly_units(daily.filter(F.col("date") < _month(origin)))
-    if method == "auto":
-        method = choose_method(dense, validation_origins)
-    cand = monthly_candidates(dense, origin)
-    return cand.select("product_id", "month", F.col(method).alias("units"))
+    return monthly_bases(dense, origin).select("product_id", "month", _mixed(choose_share(dense, validation_origins)).alias("units"))
 
 
 def monthly_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Units per product for January to March 2022; the method is picked by rolling-origin validation."""
+    """Units per product for January to March 2022; the weight of last year's season is picked by
+    rolling-origin validation."""
     daily = dm.demand(spark, data_dir)
     out = demand_forecast(daily, "2022-01-01", ["2021-07-01", "2021-08-01", "2021-09-01", "2021-10-01"])
     return write_new(out, f"{output_folder(spark, out_dir, 'demand')}/demand_forecast")
@@ -152,7 +144,7 @@ def demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = dm.demand(spark, data_dir)
     fc = demand_forecast(daily, "2021-10-01", ["2021-05-01", "2021-06-01", "2021-07-01"])
     dense_all = dm.dense_monthly_units(daily)
-    naive = monthly_candidates(dm.dense_monthly_units(daily.filter(F.col("date") < _month("2021-10-01"))), "2021-10-01").select(
+    naive = monthly_bases(dm.dense_monthly_units(daily.filter(F.col("date") < _month("2021-10-01"))), "2021-10-01").select(
         "product_id", "month", "horizon", F.col("last").alias("naive"))
     j = naive.join(fc, ["product_id", "month"]).join(dense_all.select("product_id", "month", F.col("units").alias("y")),
                                                       ["product_id", "month"], "left").fillna(0.0, ["y"])
