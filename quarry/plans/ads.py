@@ -147,9 +147,10 @@ FROM ad_clicks WHERE label IS NOT NULL GROUP BY ALL
 def ad_distinct_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct hours per user, apps per category and positions per app, joined back to every click."""
     df = clicks(spark, data_dir).select("clickTime", "userID", "appID", "appCategory", "positionID", "hour")
-    df = agg.distinct_count_feature(df, "userID", "hour", "user_hours")
-    df = agg.distinct_count_feature(df, "appCategory", "appID", "category_apps")
-    df = agg.distinct_count_feature(df, "appID", "positionID", "app_positions")
+    log = df
+    df = agg.distinct_count_feature(df, "userID", "hour", "user_hours", log)
+    df = agg.distinct_count_feature(df, "appCategory", "appID", "category_apps", log)
+    df = agg.distinct_count_feature(df, "appID", "positionID", "app_positions", log)
     return df.select("clickTime", "userID", "appID", "appCategory", "positionID", "user_hours", "category_apps",
                      "app_positions")
 
