@@ -142,8 +142,12 @@ def densify_days(df: DataFrame, keys, date: str) -> DataFrame:
 
 
 def densify_hours(df: DataFrame, keys, time: str) -> DataFrame:
+    """One row per entity and every hour from its first to its last time. The days are dealt out before they become hours:
+    one task may hold the ends of all entities, but not all of their hours."""
     span = df.groupBy(*keys).agg(F.min(time).alias("_lo"), F.max(time).alias("_hi"))
-    return span.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias(time))
+    days = span.select(*keys, "_hi", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("_day"))
+    hours = F.sequence("_day", F.least("_hi", F.col("_day") + F.expr("INTERVAL 23 HOURS")), F.expr("INTERVAL 1 HOUR"))
+    return days.repartition(*keys, "_day").select(*keys, F.explode(hours).alias(time))
 
 
 def densify_months(df: DataFrame, keys, month: str) -> DataFrame:

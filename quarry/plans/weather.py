@@ -202,7 +202,8 @@ def temperature_gap_fill(spark: SparkSession, data_dir: str, method: str = "line
         raise ValueError(f"unknown fill method {method!r}")
     clean = clean_weather(spark, data_dir).select("station", "time", "temperature")
     grid = pn.densify_hours(clean, ["station"], "time")
-    df = grid.join(clean, ["station", "time"], "left").withColumn("filled", F.col("temperature").isNull())
+    # Without the hint the clean rows may be copied to every task, and the windows then keep however few tasks there were.
+    df = grid.join(clean.hint("merge"), ["station", "time"], "left").withColumn("filled", F.col("temperature").isNull())
     if method == "linear":
         df = pn.interpolate_linear(df, ["station"], "time", "temperature")
     else:

@@ -40,3 +40,17 @@ def test_series_positions_are_dense_per_entity(spark):
     pos = pn.series_positions(df, ["k"], ["t"]).collect()
     for r in pos:
         assert r["_ord"] == r["t"] // 3
+
+
+def test_hours_of_one_station_come_from_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import panel as pn
+    ends = spark.sql("SELECT 1 AS station, explode(array(timestamp_ntz'2021-01-01 05:00', timestamp_ntz'2021-03-01 03:00')) AS time")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hours = pn.densify_hours(ends, ["station"], "time").select("time", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(hours) == len({r.time for r in hours}) == 59 * 24 - 1
+    assert len({r.task for r in hours}) > 1
