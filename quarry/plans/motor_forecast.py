@@ -87,16 +87,12 @@ def fit_direct(train: DataFrame, reg: float = 1e-3) -> dict:
 
 
 def predict_direct(models: dict, anchors: DataFrame) -> DataFrame:
-    """(session_id, horizon, pm) from anchor rows carrying the history features."""
+    """(session_id, horizon, pm) from anchor rows carrying the history features. Every anchor meets all models in one pass."""
     x = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(anchors)
-    parts = []
     for h, m in models.items():
-        parts.append(m.transform(x).select("session_id", F.lit(h).alias("horizon"),
-                                           (F.col("level") + F.col("prediction")).alias("pm")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        x = m.copy({m.predictionCol: f"_change{h}"}).transform(x)
+    steps = [F.struct(F.lit(h).alias("horizon"), (F.col("level") + F.col(f"_change{h}")).alias("pm")) for h in models]
+    return x.select("session_id", F.explode(F.array(*steps)).alias("_step")).select("session_id", "_step.*")
 
 
 def _split_known(df: DataFrame, seed: int = 2023):

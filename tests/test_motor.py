@@ -82,3 +82,17 @@ def test_penalized_reaches_optimum(spark, l1_ratio):
     b0, b = _coordinate_descent(x, y, alpha, l1_ratio)
     best = _objective(x, y, b0, b, alpha, l1_ratio)
     assert ours <= best * (1 + 1e-6) + 1e-12
+
+
+def test_all_horizons_are_forecast_in_one_pass(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+    from pyspark.sql import functions as F
+    rows = spark.range(40).select(F.col("id").alias("session_id"), *[(F.col("id") * (i + 1) % 7).cast("double").alias(c) for i, c in enumerate(mf.FEATURES)])
+    data = VectorAssembler(inputCols=mf.FEATURES, outputCol="features").transform(rows)
+    models = {h: LinearRegression(labelCol="y").fit(data.withColumn("y", F.col("level") * h)) for h in (1, 2)}
+    out = mf.predict_direct(models, rows)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Range") == 1
+    level = {r.session_id: r.level for r in rows.collect()}
+    got = out.collect()
+    assert len(got) == 80 and all(abs(r.pm - level[r.session_id] * (1 + r.horizon)) < 1e-6 for r in got)
